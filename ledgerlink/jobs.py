@@ -8,10 +8,12 @@ command line in ``ledgerlink.__main__``.
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlink.config import DEFAULT_SETTINGS, Settings
-from ledgerlink.plans import features, invoices, workers
+from ledgerlink.plans import audits, features, history, invoices, reports, sketches, workers
 from ledgerlink.sources import Tables
 
 
@@ -159,3 +161,167 @@ def invoice_status_decode(spark: SparkSession, source_dir: str, settings: Settin
 def invoice_amounts_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return invoices.invoice_amounts_timeline(t.portal_invoice, t.portal_log, t.erp_invoice_history)
+
+
+# --- history --------------------------------------------------------------
+
+def current_profile_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.current_profile_version(_t(spark, source_dir).worker_profile)
+
+
+def profile_version_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.profile_version_rank(_t(spark, source_dir).worker_profile)
+
+
+def worker_profile_as_of(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_SETTINGS.as_of) -> DataFrame:
+    return history.worker_profile_as_of(_t(spark, source_dir).worker_profile, as_of)
+
+
+def profile_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.profile_attribute_changes(_t(spark, source_dir).worker_profile)
+
+
+def erp_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.erp_status_transitions(_t(spark, source_dir).erp_invoice_history)
+
+
+def invoice_status_as_of(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_SETTINGS.as_of) -> DataFrame:
+    return history.invoice_status_as_of(_t(spark, source_dir).erp_invoice_history, as_of)
+
+
+# --- data checks ----------------------------------------------------------
+
+def soft_delete_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return audits.soft_delete_filter(t.bank_account, t.document_info, t.portal_log)
+
+
+def hub_unit_check(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    return audits.hub_unit_check(spark, _t(spark, source_dir).business_unit, settings)
+
+
+def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return audits.duplicate_key_report(t.hr_worker, t.hr_applicant, t.business_unit, t.code_lookup, t.portal_log)
+
+
+def multi_active_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.multi_active_profiles(_t(spark, source_dir).worker_profile)
+
+
+def worker_master_grain_check(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    t = _t(spark, source_dir)
+    master = workers.worker_master(
+        t.worker_profile, t.business_unit, t.hr_worker, t.hr_applicant, t.portal_log, settings, ordered=False
+    )
+    return audits.grain_check(master)
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return audits.orphan_references(
+        t.worker_profile, t.hr_worker, t.internal_record, t.bank_account, t.address,
+        t.document_info, t.portal_log, t.portal_invoice,
+    )
+
+
+def erp_amount_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.erp_amount_anomalies(_t(spark, source_dir).erp_invoice_history)
+
+
+def shared_bank_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return audits.shared_bank_accounts(t.bank_account, t.internal_record)
+
+
+def portal_log_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.portal_log_dedup(_t(spark, source_dir).portal_log)
+
+
+def late_log_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.late_log_rows(_t(spark, source_dir).portal_log)
+
+
+# --- reports --------------------------------------------------------------
+
+def _master(t: Tables, settings: Settings) -> DataFrame:
+    return workers.worker_master(
+        t.worker_profile, t.business_unit, t.hr_worker, t.hr_applicant, t.portal_log, settings, ordered=False
+    )
+
+
+def _reconciliation(t: Tables, settings: Settings) -> DataFrame:
+    return invoices.reconciliation_rows(t.portal_invoice, t.portal_log, t.erp_invoice_history, t.code_lookup, settings)
+
+
+def invoice_match_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return reports.invoice_match_status(t.portal_invoice, t.portal_log, t.erp_invoice_history)
+
+
+def erp_only_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return reports.erp_only_invoices(t.erp_invoice_history, t.portal_invoice, t.portal_log)
+
+
+def supplier_mismatch_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return reports.supplier_mismatch_invoices(t.portal_invoice, t.portal_log, t.erp_invoice_history)
+
+
+def invoice_number_normalized_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return reports.invoice_number_normalized_match(t.portal_invoice, t.portal_log, t.erp_invoice_history)
+
+
+def invoice_payment_timing(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.invoice_payment_timing(_reconciliation(_t(spark, source_dir), settings))
+
+
+def invoice_totals_by_status_currency(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.invoice_totals_by_status_currency(_reconciliation(_t(spark, source_dir), settings))
+
+
+def onboarding_funnel_by_unit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.onboarding_funnel_by_unit(_master(_t(spark, source_dir), settings))
+
+
+def worker_counts_by_geography(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.worker_counts_by_geography(_master(_t(spark, source_dir), settings))
+
+
+def invoiced_without_erp_sync(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    return reports.invoiced_without_erp_sync(_master(_t(spark, source_dir), settings))
+
+
+def profile_completeness(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    t = _t(spark, source_dir)
+    feats = features.profile_features(
+        t.worker_profile, t.business_unit, t.hr_worker, t.internal_record, t.bank_account,
+        t.document_info, t.address, t.code_lookup, settings, ordered=False,
+    )
+    return reports.profile_completeness(feats)
+
+
+def invoice_aging_buckets(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_SETTINGS.aging_as_of) -> DataFrame:
+    return reports.invoice_aging_buckets(_t(spark, source_dir).erp_invoice_history, as_of)
+
+
+def invoice_audit_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    t = _t(spark, source_dir)
+    status = reports.invoice_match_status(t.portal_invoice, t.portal_log, t.erp_invoice_history)
+    return reports.invoice_audit_sample(status, fraction, seed)
+
+
+# --- sketches -------------------------------------------------------------
+
+def approx_distinct_freelancers_by_log_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_freelancers_by_log_type(_t(spark, source_dir).portal_log)
+
+
+def approx_payment_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_payment_delay_quantiles(_t(spark, source_dir).erp_invoice_history)
+
+
+def log_heavy_hitters(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
+    return sketches.log_heavy_hitters(_t(spark, source_dir).portal_log, min_share)
