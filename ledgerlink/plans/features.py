@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlink import config as C
 from ledgerlink.config import DEFAULT_SETTINGS, Settings
 from ledgerlink.functions import code_text, flag, is_live, zero_if_null
-from ledgerlink.operators import is_bounded, latest_per_key
+from ledgerlink.operators import latest_per_key
 from ledgerlink.plans.workers import eligible_rows
 
 FID = "freelancer_id"
@@ -26,22 +26,21 @@ FEATURE_COLUMNS = [
 
 
 class Dictionary:
-    """Domain slices of the shared code dictionary.
+    """Domain slices of the shared code dictionary, joined on ids written as codes.
 
-    The dictionary is checked once with a bounded count; if it is small, every
-    slice is broadcast, otherwise joins are left to Spark's planner.
+    Slices are not hinted: Spark broadcasts a slice when its measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (at planning, and again from runtime
+    sizes under adaptive execution), and shuffles it otherwise.
     """
 
     def __init__(self, code_lookup: DataFrame, settings: Settings = DEFAULT_SETTINGS):
         self.code_lookup = code_lookup
-        self.small = is_bounded(code_lookup, settings.broadcast_max_rows)
 
     def domain(self, name: str, label_alias: str, label_equals: str | None = None) -> DataFrame:
         rows = self.code_lookup.where(F.col("tdesc_name") == name)
         if label_equals is not None:
             rows = rows.where(F.col("label") == label_equals)
-        out = rows.select(F.col("code").alias(f"__{label_alias}_code"), F.col("label").alias(label_alias))
-        return F.broadcast(out) if self.small else out
+        return rows.select(F.col("code").alias(f"__{label_alias}_code"), F.col("label").alias(label_alias))
 
     def attach(self, df: DataFrame, id_col: str, domain: str, label_alias: str,
                label_equals: str | None = None, how: str = "inner") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlink import config as C
 from ledgerlink.config import DEFAULT_SETTINGS, Settings
 from ledgerlink.functions import normalize_invoice_number
-from ledgerlink.operators import checked_broadcast, code_domain, left_join_spread
+from ledgerlink.operators import code_domain, left_join_spread
 
 FID = "freelancer_id"
 
@@ -140,12 +140,9 @@ def invoice_erp_match(
 
 def decode_status(matched: DataFrame, code_lookup: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Label each row's ERP status; no label gives NULL, a repeated code one row per label."""
-    dictionary = checked_broadcast(
-        erp_status_dictionary(code_lookup, settings).select(
-            F.col("status_code").alias("__status_code"),
-            F.col("status_description").alias("erp_status_label"),
-        ),
-        settings.broadcast_max_rows,
+    dictionary = erp_status_dictionary(code_lookup, settings).select(
+        F.col("status_code").alias("__status_code"),
+        F.col("status_description").alias("erp_status_label"),
     )
     return matched.join(
         dictionary, matched["erp_status_code"] == dictionary["__status_code"], "left"

@@ -25,7 +25,6 @@ from ledgerlink.config import DEFAULT_SETTINGS, Settings
 from ledgerlink.functions import display_name
 from ledgerlink.operators import (
     attach_presence,
-    checked_broadcast,
     distinct_marker,
     latest_by_end_time,
     left_join_spread,
@@ -117,7 +116,7 @@ def scoped_rows(
     worker_profile: DataFrame, business_unit: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """In-scope profile rows, once per matching active unit row, with its geography."""
-    units = checked_broadcast(active_hub_units(business_unit, settings), settings.broadcast_max_rows)
+    units = active_hub_units(business_unit, settings)
     rows = in_scope_profile_rows(worker_profile, settings)
     return rows.join(units, rows["business_unit"] == units["business_unit_code"], "inner").drop(
         "business_unit_code"
@@ -177,10 +176,7 @@ def eligible_rows(
 # ---------------------------------------------------------------------------
 
 def worker_geography(worker_profile: DataFrame, business_unit: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    units = checked_broadcast(
-        business_unit.select("business_unit_code", "country_code", "country_name", "region"),
-        settings.broadcast_max_rows,
-    )
+    units = business_unit.select("business_unit_code", "country_code", "country_name", "region")
     wp = worker_profile.select("system_key", "business_unit")
     return wp.join(units, wp["business_unit"] == units["business_unit_code"], "left").select(
         "system_key", "business_unit", "country_code", "country_name", "region"
@@ -315,6 +311,16 @@ def erp_supplier_sync(portal_log: DataFrame) -> DataFrame:
     )
 
 
+def flag_aggregate(rows: DataFrame) -> DataFrame:
+    """The nine flags (1 or NULL) and three dates per freelancer of ``rows``."""
+    flags = {name: _flag_condition(name) for name in FLAG_NAMES}
+    values = {
+        name: (_flag_condition(owner), F.col(column))
+        for name, (owner, column) in FLAG_DATES.items()
+    }
+    return presence_aggregate(rows, FID, flags, values)
+
+
 def status_flags(portal_log: DataFrame) -> DataFrame:
     """All nine flags and three dates per non-NULL freelancer, in one aggregation.
 
@@ -322,13 +328,7 @@ def status_flags(portal_log: DataFrame) -> DataFrame:
     once and shuffles one pre-aggregated row per freelancer and task.
     """
     types = sorted({t for t, _ in PRESENCE_FLAGS.values()})
-    rows = portal_log.where(F.col(FID).isNotNull() & F.col("log_type").isin(*types))
-    flags = {name: _flag_condition(name) for name in FLAG_NAMES}
-    values = {
-        name: (_flag_condition(owner), F.col(column))
-        for name, (owner, column) in FLAG_DATES.items()
-    }
-    return presence_aggregate(rows, FID, flags, values)
+    return flag_aggregate(portal_log.where(F.col(FID).isNotNull() & F.col("log_type").isin(*types)))
 
 
 def attach_status_flags(rows: DataFrame, portal_log: DataFrame) -> DataFrame:

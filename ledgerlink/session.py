@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -41,21 +41,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming progress store their state below it.
-    It must be set (a folder every executor can reach); the jobs never fall back to
-    a machine-local temporary folder.
+    When the session names none, a ``_checkpoints`` folder inside the SQL warehouse
+    (``spark.sql.warehouse.dir``, where managed tables live and every executor can
+    reach) is set as the session's checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder before running "
-            "jobs that checkpoint"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 
 
-def state_folder(spark: SparkSession, *parts: str) -> str:
-    """A folder below the checkpoint root for one job's durable state."""
-    return os.path.join(checkpoint_root(spark), "ledgerlink", *parts)
+def state_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A folder below the checkpoint root for one job's durable state over one source.
+
+    The source path is part of the name, so the same job over another input starts
+    fresh while a rerun over the same input resumes where it stopped.
+    """
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/ledgerlink/{job}/{digest}"

@@ -41,8 +41,29 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*cols)
 
 
+_FILE_TYPES: dict[str, dict[str, str]] = {}
+
+
+def _file_types(spark: SparkSession, path: str) -> dict[str, str]:
+    """Column types stored in the files at ``path``, read once per path and process."""
+    if path not in _FILE_TYPES:
+        _FILE_TYPES[path] = dict(spark.read.parquet(path).dtypes)
+    return _FILE_TYPES[path]
+
+
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read one Parquet input and conform it to its declared schema."""
+    """Read one Parquet input and conform it to its declared schema.
+
+    When the stored types already equal the declared ones, the files are read with
+    the declared schema directly (no schema inference on later reads); otherwise
+    they are read as stored and cast.
+    """
+    stored = _file_types(spark, path)
+    missing = [c for c in spec.column_names if c not in stored]
+    if missing:
+        raise MissingColumnsError(f"{spec.name} lacks columns: {', '.join(missing)}")
+    if all(stored[c] == t.simpleString() for c, t in spec.columns):
+        return spark.read.schema(spec.schema).parquet(path)
     return conform(spark.read.parquet(path), spec)
 
 
