@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlink.config import DEFAULT_SETTINGS, Settings
-from ledgerlink.plans import audits, features, history, invoices, reports, sketches, workers
+from ledgerlink.plans import audits, features, graphs, history, invoices, reports, sketches, workers
 from ledgerlink.session import state_folder
 from ledgerlink.sources import Tables
 from ledgerlink.streaming import daily_activity, erp_current, invoice_reconcile, log_flags
@@ -372,3 +372,18 @@ def portal_invoice_stream_reconcile(spark: SparkSession, source_dir: str, settin
         "portal_invoice_id", "erp_invoice_number", "mapped_supplier_id", "erp_status_code",
         "erp_status_label", "is_erp_record_active",
     )
+
+
+# --- graphs ---------------------------------------------------------------
+
+def approver_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graphs.approver_chain(_t(spark, source_dir).hr_worker)
+
+
+def approver_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graphs.approver_cycles(_t(spark, source_dir).hr_worker)
+
+
+def freelancer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return graphs.freelancer_identity_clusters(t.worker_profile, t.bank_account, t.internal_record)
