@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlink.config import DEFAULT_SETTINGS, Settings
-from ledgerlink.plans import audits, features, graphs, history, invoices, reports, sketches, workers
+from ledgerlink.plans import audits, features, graphs, history, invoices, reports, sketches, validation, workers
 from ledgerlink.session import state_folder
 from ledgerlink.sources import Tables
 from ledgerlink.streaming import daily_activity, erp_current, invoice_reconcile, log_flags
@@ -387,3 +387,9 @@ def approver_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
 def freelancer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return graphs.freelancer_identity_clusters(t.worker_profile, t.bank_account, t.internal_record)
+
+
+# --- validation -----------------------------------------------------------
+
+def raw_input_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.raw_input_validation(_t(spark, source_dir))

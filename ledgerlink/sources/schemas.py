@@ -23,10 +23,11 @@ MONEY = T.DecimalType(18, 2)
 class TableSpec:
     name: str
     columns: tuple[tuple[str, T.DataType], ...]
-    # Columns that are promised to be non-null.
+    # Columns that must be filled; a row with a NULL here is quarantined by validation.
     required: tuple[str, ...] = ()
-    # Key columns that identify a row (used by validation and duplicate checks).
+    # Columns that identify a row; ``unique`` says whether a repeated key is an error.
     key: tuple[str, ...] = ()
+    unique: bool = False
     # 0/1 flag columns, cast to int on load.
     flags: tuple[str, ...] = ()
 
@@ -49,9 +50,11 @@ WORKER_PROFILE = TableSpec(
         ("worker_type", STR), ("engagement_status", STR), ("employed_by", STR),
         ("agreement_type", STR),
     ),
-    required=("system_key", "freelancer_id", "business_unit", "active_start_time"),
+    required=("system_key", "freelancer_id", "business_unit", "active_start_time",
+              "first_name", "last_name", "profile_created_date"),
     key=("system_key",),
     flags=("is_active",),
+    unique=True,
 )
 
 BUSINESS_UNIT = TableSpec(
@@ -60,7 +63,7 @@ BUSINESS_UNIT = TableSpec(
         ("business_unit_code", STR), ("country_code", STR), ("country_name", STR),
         ("region", STR), ("is_active_entity", INT),
     ),
-    required=("business_unit_code",),
+    required=("business_unit_code", "region"),
     key=("business_unit_code",),
     flags=("is_active_entity",),
 )
@@ -71,7 +74,7 @@ HR_WORKER = TableSpec(
         ("freelancer_id", LONG), ("internal_profile_id", LONG), ("approver_id", LONG),
         ("email", STR), ("first_name", STR), ("last_name", STR),
     ),
-    required=("freelancer_id",),
+    required=("freelancer_id", "internal_profile_id", "email", "last_name"),
     key=("freelancer_id",),
 )
 
@@ -81,7 +84,7 @@ HR_APPLICANT = TableSpec(
         ("internal_profile_id", LONG), ("first_name", STR), ("last_name", STR),
         ("personal_email", STR),
     ),
-    required=("internal_profile_id",),
+    required=("internal_profile_id", "first_name", "last_name"),
     key=("internal_profile_id",),
 )
 
@@ -104,8 +107,9 @@ INTERNAL_RECORD = TableSpec(
         ("internal_record_id", LONG), ("freelancer_id", LONG), ("record_type", STR),
         ("created_date", TS),
     ),
-    required=("internal_record_id",),
+    required=("internal_record_id", "record_type", "created_date"),
     key=("internal_record_id",),
+    unique=True,
 )
 
 BANK_ACCOUNT = TableSpec(
@@ -115,9 +119,11 @@ BANK_ACCOUNT = TableSpec(
         ("bank_information_type_id", INT), ("label", STR), ("bic", STR), ("iban", STR),
         ("bank_information_system_id", INT), ("is_disabled", INT),
     ),
-    required=("bank_information_id", "internal_record_id"),
+    required=("bank_information_id", "internal_record_id", "bank_information_type_id",
+              "bank_information_system_id", "bic", "label"),
     key=("bank_information_id",),
     flags=("is_disabled",),
+    unique=True,
 )
 
 DOCUMENT_INFO = TableSpec(
@@ -126,9 +132,10 @@ DOCUMENT_INFO = TableSpec(
         ("document_id", LONG), ("freelancer_id", LONG), ("category_id", INT),
         ("is_disabled", INT), ("uploaded_date", TS), ("file_name", STR),
     ),
-    required=("document_id",),
+    required=("document_id", "file_name", "uploaded_date"),
     key=("document_id",),
     flags=("is_disabled",),
+    unique=True,
 )
 
 ADDRESS = TableSpec(
@@ -137,8 +144,9 @@ ADDRESS = TableSpec(
         ("address_id", LONG), ("internal_record_id", LONG), ("address_type_id", INT),
         ("street_line", STR), ("zip_code", STR), ("city_id", INT), ("country_id", INT),
     ),
-    required=("address_id", "internal_record_id"),
+    required=("address_id", "internal_record_id", "address_type_id", "country_id", "street_line"),
     key=("address_id",),
+    unique=True,
 )
 
 PORTAL_INVOICE = TableSpec(
@@ -148,9 +156,10 @@ PORTAL_INVOICE = TableSpec(
         ("erp_technical_invoice_id", LONG), ("status_id", INT), ("invoice_date", TS),
         ("created_date", TS), ("is_draft", INT),
     ),
-    required=("portal_invoice_id",),
+    required=("portal_invoice_id", "status_id", "created_date"),
     key=("portal_invoice_id",),
     flags=("is_draft",),
+    unique=True,
 )
 
 ERP_INVOICE_HISTORY = TableSpec(
@@ -163,15 +172,18 @@ ERP_INVOICE_HISTORY = TableSpec(
         ("currency_id", STR), ("received_date", TS), ("due_date", TS),
         ("payment_date", TS), ("active", INT), ("valid_from", TS),
     ),
-    required=("history_id", "supplier_id", "supplier_invoice_number"),
+    required=("history_id", "supplier_id", "supplier_invoice_number", "version_no", "status_code",
+              "total_amount_excl_tax", "total_amount_incl_tax", "received_date", "due_date",
+              "valid_from"),
     key=("history_id",),
     flags=("active",),
+    unique=True,
 )
 
 CODE_LOOKUP = TableSpec(
     "code_lookup",
     (("tdesc_name", STR), ("code", STR), ("label", STR)),
-    required=("tdesc_name", "code"),
+    required=("tdesc_name", "code", "label"),
     key=("tdesc_name", "code"),
 )
 
