@@ -13,7 +13,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlink.config import DEFAULT_SETTINGS, Settings
-from ledgerlink.plans import audits, features, graphs, history, invoices, reports, sketches, validation, workers
+from ledgerlink.plans import (
+    audits, features, graphs, history, invoices, models, reports, sketches, validation, workers,
+)
 from ledgerlink.session import state_folder
 from ledgerlink.sources import Tables
 from ledgerlink.streaming import daily_activity, erp_current, invoice_reconcile, log_flags
@@ -393,3 +395,15 @@ def freelancer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFr
 
 def raw_input_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.raw_input_validation(_t(spark, source_dir))
+
+
+# --- models ---------------------------------------------------------------
+
+def invoice_rejection_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return models.invoice_rejection_model(t.portal_invoice, t.portal_log, t.erp_invoice_history, t.worker_profile)
+
+
+def payment_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return models.payment_delay_model(t.erp_invoice_history, t.portal_log, t.worker_profile)
