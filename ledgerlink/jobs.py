@@ -407,3 +407,13 @@ def invoice_rejection_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def payment_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return models.payment_delay_model(t.erp_invoice_history, t.portal_log, t.worker_profile)
+
+
+# --- further checks -------------------------------------------------------
+
+def duplicate_invoice_submissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.duplicate_invoice_submissions(_t(spark, source_dir).portal_invoice)
+
+
+def supplier_sync_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.supplier_sync_lag(_t(spark, source_dir).portal_log)

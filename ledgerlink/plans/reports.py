@@ -277,11 +277,47 @@ def invoice_audit_sample(match_status: DataFrame, fraction: float = 0.01, seed:
     return stratified_sample(rows, "match_status", "portal_invoice_id", fraction, seed)
 
 
+def duplicate_invoice_submissions(portal_invoice: DataFrame) -> DataFrame:
+    """Invoice numbers a freelancer used on more than one portal invoice.
+
+    Each such invoice can match the same ERP version, so the reconciliation repeats
+    it and a payment may go out twice. Numbers are compared exactly.
+    """
+    return (
+        portal_invoice.where(F.col(FID).isNotNull() & F.col("erp_invoice_number").isNotNull())
+        .groupBy(FID, "erp_invoice_number")
+        .agg(
+            F.count(F.lit(1)).alias("invoices"),
+            F.sort_array(F.collect_list("portal_invoice_id")).alias("portal_invoice_ids"),
+        )
+        .where(F.col("invoices") > 1)
+    )
+
+
+def supplier_sync_lag(portal_log: DataFrame) -> DataFrame:
+    """Per freelancer who requested ERP supplier creation: days until the first sync.
+
+    ``first_sync_date`` is NULL (and so is the lag) while no supplier was created.
+    """
+    request = F.col("log_type") == C.LOG_SUPPLIER_REQUEST
+    synced = F.col("log_type") == C.LOG_ERP_SUPPLIER
+    per = (
+        portal_log.where(F.col(FID).isNotNull() & (request | synced))
+        .groupBy(FID)
+        .agg(
+            F.min(F.when(request, F.col("created_date"))).alias("first_request_date"),
+            F.min(F.when(synced, F.col("created_date"))).alias("first_sync_date"),
+        )
+        .where(F.col("first_request_date").isNotNull())
+    )
+    return per.withColumn("lag_days", day_diff("first_sync_date", "first_request_date"))
+
+
 __all__ = [
     "invoice_match_status", "erp_only_invoices", "supplier_mismatch_invoices",
     "invoice_number_normalized_match", "invoice_payment_timing",
     "invoice_totals_by_status_currency", "onboarding_funnel_by_unit",
     "worker_counts_by_geography", "invoiced_without_erp_sync", "profile_completeness",
     "invoice_aging_buckets", "invoice_audit_sample", "stratified_sample",
+    "duplicate_invoice_submissions", "supplier_sync_lag",
 ]
-
