@@ -31,9 +31,14 @@ def spread_null_keys(
     )
 
 
-def with_zero_salt(df: DataFrame) -> DataFrame:
-    """Add the matching salt column, always 0, to the other side."""
-    return df.withColumn(SALT, F.lit(0).cast("long"))
+def with_zero_salt(df: DataFrame, key: Column) -> DataFrame:
+    """Add the matching salt column, always 0, to the other side.
+
+    The zero is computed from ``key`` (``pmod(hash, 1)``) rather than written as a
+    literal: a literal would be folded into the join condition by the optimizer and
+    the salt would vanish from the shuffle keys.
+    """
+    return df.withColumn(SALT, F.pmod(F.xxhash64(key), F.lit(1)).cast("long"))
 
 
 def left_join_spread(
@@ -49,7 +54,7 @@ def left_join_spread(
     names, which are kept as separate columns.
     """
     lsalted = spread_null_keys(left, [F.col(a) for a, _ in pairs], F.col(row_id), buckets)
-    rsalted = with_zero_salt(right).withColumnRenamed(SALT, SALT + "_r")
+    rsalted = with_zero_salt(right, F.col(pairs[0][1])).withColumnRenamed(SALT, SALT + "_r")
     cond = lsalted[SALT] == rsalted[SALT + "_r"]
     for a, b in pairs:
         cond = cond & (lsalted[a] == rsalted[b])
