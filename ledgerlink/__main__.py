@@ -11,6 +11,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from ledgerlink import jobs
 from ledgerlink.session import build_session
 from ledgerlink.sources import write_table
@@ -34,10 +36,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     args = parser.parse_args(argv)
+    existing = SparkSession.getActiveSession()
     spark = build_session(f"ledgerlink-{args.job}", args.master, args.shuffle_partitions)
     df = registry[args.job](spark, args.source)
     write_table(df, args.target, fmt=args.format)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":

@@ -55,8 +55,6 @@ class Settings:
     bank_verification_category: int = 20
     billing_address_type: str = "Invoicing"
     invoice_status_domain: str = DOMAIN_INVOICE_STATUS
-    # Upper bound on rows of a dimension before it may be broadcast to every task.
-    broadcast_max_rows: int = 1_000_000
     as_of: datetime = field(default=datetime(2025, 1, 1))
     aging_as_of: date = field(default=date(2026, 6, 30))
 

@@ -1,50 +1,20 @@
-"""Dictionary lookups and size-checked broadcasts.
+"""Dictionary lookups.
 
 The code dictionary holds labels for many entity types; a job takes one domain
-slice and joins on the code. Dimension sides are broadcast only after a bounded
-count proves they are small; otherwise the join is left to Spark's own planning
-(sort-merge, or a broadcast chosen by adaptive execution from runtime sizes).
+slice and joins on the code. Slices are not hinted for broadcast: Spark broadcasts
+a slice when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
+(at planning, and from runtime sizes under adaptive execution) and shuffles it
+otherwise, so a dictionary that grows is never forced into every task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlink.functions import code_text
-
-
-def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when a bounded count proves it small."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
-
 
 def code_domain(code_lookup: DataFrame, domain: str, code: str = "code", label: str = "label") -> DataFrame:
     """The ``(code, label)`` rows of one dictionary domain, repeats kept."""
     return code_lookup.where(F.col("tdesc_name") == domain).select(
         F.col("code").alias(code), F.col("label").alias(label)
     )
-
-
-def join_code_label(
-    df: DataFrame,
-    id_col: Column,
-    domain_rows: DataFrame,
-    label_alias: str,
-    how: str = "inner",
-) -> DataFrame:
-    """Attach the label of ``id_col`` (an integer id or a code) from a domain slice.
-
-    ``domain_rows`` has columns ``code`` and ``label``; integer ids are compared
-    with codes written in plain decimal digits.
-    """
-    dom = domain_rows.select(
-        F.col("code").alias("__code"), F.col("label").alias(label_alias)
-    )
-    key = code_text(id_col) if not isinstance(id_col, str) else code_text(F.col(id_col))
-    return df.join(dom, key == F.col("__code"), how).drop("__code")
