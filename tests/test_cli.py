@@ -11,12 +11,12 @@ def test_cli_writes_and_replaces_result(spark, sf001, tmp_path):
     target = str(tmp_path / "recon")
     args = ["invoice_reconciliation", "--source", sf001, "--target", target]
     cli.main(args)
-    first = spark.read.parquet(target)
+    first_count = spark.read.parquet(target).count()
     cli.main(args)
     again = spark.read.parquet(target)
     expected = jobs.invoice_reconciliation(spark, sf001)
     assert normalize_rows(again.collect()) == normalize_rows(expected.collect())
-    assert first.count() == again.count() == expected.count()
+    assert first_count == again.count() == expected.count()
     assert os.path.exists(os.path.join(target, "_SUCCESS"))
 
 
