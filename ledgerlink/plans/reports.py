@@ -267,14 +267,16 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, fraction: float,
     return (
         drawn.join(firsts, stratum, "inner")
         .where((F.col("__u") < fraction) | (F.col("__u") == F.col("__min_u")))
-        .drop("__u", "__min_u")
+        .select(*rows.columns)
     )
 
 
 def invoice_audit_sample(match_status: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """A repeatable stratified sample of portal invoices per match status."""
     rows = match_status.select("portal_invoice_id", "match_status")
-    return stratified_sample(rows, "match_status", "portal_invoice_id", fraction, seed)
+    return stratified_sample(rows, "match_status", "portal_invoice_id", fraction, seed).select(
+        "portal_invoice_id", "match_status"
+    )
 
 
 def duplicate_invoice_submissions(portal_invoice: DataFrame) -> DataFrame:
