@@ -337,35 +337,35 @@ def log_heavy_hitters(spark: SparkSession, source_dir: str, min_share: float = 0
 # keeping progress and state under the session's checkpoint folder, and returns
 # the table it maintains. A rerun over the same source resumes from its checkpoint.
 
-def _stream_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str, str]:
+def _stream_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     root = state_folder(spark, job, source)
-    return f"{root}/checkpoint", f"{root}/table", f"{root}/state"
+    return f"{root}/checkpoint", f"{root}/table"
 
 
 def portal_log_stream_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
-    checkpoint, table, _ = _stream_paths(spark, "portal_log_stream_flags", t.path("portal_log"))
+    checkpoint, table = _stream_paths(spark, "portal_log_stream_flags", t.path("portal_log"))
     run_to_end(log_flags.start_log_flags_stream(spark, t.path("portal_log"), table, checkpoint))
     return log_flags.read_log_flags(spark, table)
 
 
 def portal_log_daily_activity_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
-    checkpoint, table, state = _stream_paths(spark, "portal_log_daily_activity_stream", t.path("portal_log"))
-    run_to_end(daily_activity.start_daily_activity_stream(spark, t.path("portal_log"), state, table, checkpoint))
+    checkpoint, table = _stream_paths(spark, "portal_log_daily_activity_stream", t.path("portal_log"))
+    run_to_end(daily_activity.start_daily_activity_stream(spark, t.path("portal_log"), table, checkpoint))
     return daily_activity.read_daily_activity(spark, table)
 
 
 def erp_history_stream_current(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
-    checkpoint, table, _ = _stream_paths(spark, "erp_history_stream_current", t.path("erp_invoice_history"))
+    checkpoint, table = _stream_paths(spark, "erp_history_stream_current", t.path("erp_invoice_history"))
     run_to_end(erp_current.start_erp_current_stream(spark, t.path("erp_invoice_history"), table, checkpoint))
     return erp_current.read_erp_current(spark, table)
 
 
 def portal_invoice_stream_reconcile(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     t = _t(spark, source_dir)
-    checkpoint, table, _ = _stream_paths(spark, "portal_invoice_stream_reconcile", t.path("portal_invoice"))
+    checkpoint, table = _stream_paths(spark, "portal_invoice_stream_reconcile", t.path("portal_invoice"))
     run_to_end(invoice_reconcile.start_invoice_reconcile_stream(
         spark, t.path("portal_invoice"), t.portal_log, t.erp_invoice_history, t.code_lookup,
         table, checkpoint, settings,

@@ -68,9 +68,9 @@ def test_log_flags_stream_equals_batch(spark, sf001, scratch):
 def test_daily_activity_stream_equals_batch(spark, sf001, duck_sf001, scratch):
     log = Tables(spark, sf001).portal_log
     staged, files = _split_into_files(spark, log, scratch)
-    watched, table, ck, state = (os.path.join(scratch, p) for p in ("in", "table", "ck", "state"))
+    watched, table, ck = (os.path.join(scratch, p) for p in ("in", "table", "ck"))
     _two_runs(lambda: daily_activity.start_daily_activity_stream(
-        spark, watched, state, table, ck, max_files_per_trigger=2), staged, files, watched)
+        spark, watched, table, ck, max_files_per_trigger=2), staged, files, watched)
     got = daily_activity.read_daily_activity(spark, table)
     expected = duck_sf001.execute(
         "SELECT CAST(created_date AS DATE), log_type, count(DISTINCT log_id), count(DISTINCT freelancer_id) "
