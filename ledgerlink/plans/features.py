@@ -78,7 +78,9 @@ def latest_bank_account(
                      "account_purpose", label_equals=settings.bank_account_purpose)
     with_system = d.attach(typed, "bank_information_system_id", C.DOMAIN_BANKING_SYSTEM, "banking_system")
     owned = with_system.join(_records_with_worker(internal_record, hr_worker), "internal_record_id", "inner")
-    latest = latest_per_key(owned, FID, [F.desc("bank_information_id")])
+    # Ties (one account reached through repeated dictionary codes) break on the labels.
+    latest = latest_per_key(owned, FID, [F.desc("bank_information_id"), F.asc("account_purpose"),
+                                         F.asc("banking_system")])
     return latest.select(
         FID, "bank_information_id", "account_purpose", F.col("label").alias("bank_name"),
         "bic", "iban", "banking_system",
@@ -116,7 +118,8 @@ def latest_billing_address(
     with_city = d.attach(typed, "city_id", C.DOMAIN_CITY, "city")
     with_country = d.attach(with_city, "country_id", C.DOMAIN_COUNTRY, "country")
     owned = with_country.join(_records_with_worker(internal_record, hr_worker), "internal_record_id", "inner")
-    latest = latest_per_key(owned, FID, [F.desc("address_id")])
+    latest = latest_per_key(owned, FID, [F.desc("address_id"), F.asc("address_type"), F.asc("city"),
+                                         F.asc("country")])
     return latest.select(
         FID, "address_id", "address_type", F.col("street_line").alias("address_line"),
         "zip_code", "city", "country",
