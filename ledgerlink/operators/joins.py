@@ -41,21 +41,37 @@ def with_zero_salt(df: DataFrame, key: Column) -> DataFrame:
     return df.withColumn(SALT, F.pmod(F.xxhash64(key), F.lit(1)).cast("long"))
 
 
+def right_salt_column(key: Column) -> Column:
+    """The zero salt of a right side, named as ``left_join_spread`` expects it."""
+    return F.pmod(F.xxhash64(key), F.lit(1)).cast("long").alias(SALT + "_r")
+
+
 def left_join_spread(
     left: DataFrame,
     right: DataFrame,
     pairs: Sequence[tuple[str, str]],
     row_id: str,
     buckets: int = 1024,
+    keep_salt: bool = False,
+    salted: bool = False,
+    right_salted: bool = False,
 ) -> DataFrame:
     """Left join on ``left.a == right.b`` for each ``(a, b)``, NULL keys scattered.
 
     Column names of the two sides must not overlap except through ``pairs``' right
-    names, which are kept as separate columns.
+    names, which are kept as separate columns. ``keep_salt`` keeps the left salt
+    column so that a following join on the same keys (``salted=True``) reuses it,
+    and with it the partitioning of the left side. ``right_salted`` says the right
+    side already has its zero salt (``right_salt_column``), e.g. added before an
+    aggregation so that the aggregation's partitioning serves the join.
     """
-    lsalted = spread_null_keys(left, [F.col(a) for a, _ in pairs], F.col(row_id), buckets)
-    rsalted = with_zero_salt(right, F.col(pairs[0][1])).withColumnRenamed(SALT, SALT + "_r")
+    lsalted = left if salted else spread_null_keys(left, [F.col(a) for a, _ in pairs], F.col(row_id), buckets)
+    if right_salted:
+        rsalted = right
+    else:
+        rsalted = with_zero_salt(right, F.col(pairs[0][1])).withColumnRenamed(SALT, SALT + "_r")
     cond = lsalted[SALT] == rsalted[SALT + "_r"]
     for a, b in pairs:
         cond = cond & (lsalted[a] == rsalted[b])
-    return lsalted.join(rsalted, cond, "left").drop(SALT, SALT + "_r")
+    joined = lsalted.join(rsalted, cond, "left").drop(SALT + "_r")
+    return joined if keep_salt else joined.drop(SALT)

@@ -22,6 +22,7 @@ from ledgerlink import config as C
 from ledgerlink.config import DEFAULT_SETTINGS, Settings
 from ledgerlink.functions import normalize_invoice_number
 from ledgerlink.operators import code_domain, left_join_spread
+from ledgerlink.operators.joins import right_salt_column
 
 FID = "freelancer_id"
 
@@ -105,10 +106,16 @@ def keep_active_or_unmatched(matched: DataFrame) -> DataFrame:
 
 
 def match_history(linked: DataFrame, erp_invoice_history: DataFrame, normalized: bool = False) -> DataFrame:
-    """Left-join history versions on invoice number and mapped supplier, then filter.
+    """Left-join history versions on invoice number and mapped supplier; keep active ones.
 
-    The filter runs after the join: filtering history first would report invoices
-    whose versions are all inactive as unmatched instead of dropping them.
+    An invoice keeps its matched versions that are active or have no invoice id; an
+    invoice with no matching version at all appears once with NULL ERP columns; an
+    invoice whose matching versions all fail the test disappears.
+
+    Only the versions that can survive are shuffled at full width. Whether an
+    unmatched invoice disappears is decided by a second left join with the narrow,
+    distinct ``(number, supplier)`` keys of the whole history. Both joins use the
+    same keys (and the same NULL-key salt), so the invoice side is shuffled once.
     """
     if normalized:
         left = linked.withColumn("__number_key", normalize_invoice_number("erp_invoice_number"))
@@ -118,8 +125,23 @@ def match_history(linked: DataFrame, erp_invoice_history: DataFrame, normalized:
         left = linked
         hist = _history(erp_invoice_history)
         pairs = [("erp_invoice_number", "__erp_number"), ("mapped_supplier_id", "erp_actual_supplier_id")]
-    joined = left_join_spread(left, hist, pairs, "portal_invoice_id")
-    return keep_active_or_unmatched(joined).drop("__number_key", "__erp_number_key", "__erp_number")
+    survivors = keep_active_or_unmatched(hist).withColumn("__kept", F.lit(True))
+    number_key, supplier_key = pairs[0][1], pairs[1][1]
+    known = hist.select(
+        right_salt_column(F.col(number_key)),
+        F.col(number_key).alias("__known_number"),
+        F.col(supplier_key).alias("__known_supplier"),
+    ).distinct().withColumn("__known", F.lit(True))
+    with_kept = left_join_spread(left, survivors, pairs, "portal_invoice_id", keep_salt=True)
+    known_pairs = [(pairs[0][0], "__known_number"), (pairs[1][0], "__known_supplier")]
+    with_known = left_join_spread(
+        with_kept, known, known_pairs, "portal_invoice_id", salted=True, right_salted=True
+    )
+    out = with_known.where(F.col("__kept").isNotNull() | F.col("__known").isNull())
+    return out.drop(
+        "__kept", "__known", "__known_number", "__known_supplier", "__number_key", "__erp_number_key",
+        "__erp_number",
+    )
 
 
 def matched_invoices(
