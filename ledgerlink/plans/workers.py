@@ -17,7 +17,9 @@ multiply output rows, as the lookups define; nothing is silently de-duplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink import config as C
@@ -33,8 +35,18 @@ from ledgerlink.operators import (
 
 FID = "freelancer_id"
 
+
+def _accepted() -> Column:
+    return F.col("is_accepted") == 1
+
+
+def _not_deleted() -> Column:
+    # A NULL is_deleted does not count as live for notifications.
+    return F.col("is_deleted") == 0
+
+
 # Presence flags of the portal log: output name -> (log type, extra row condition).
-PRESENCE_FLAGS: dict[str, tuple[str, object]] = {
+PRESENCE_FLAGS: dict[str, tuple[str, Callable[[], Column] | None]] = {
     "is_corporate_entity_registered": (C.LOG_CORPORATE_INFO, None),
     "is_activity_logged": (C.LOG_TIMESHEET, None),
     "is_invoiced": (C.LOG_INVOICE, None),
@@ -42,8 +54,8 @@ PRESENCE_FLAGS: dict[str, tuple[str, object]] = {
     "is_erp_requested": (C.LOG_SUPPLIER_REQUEST, None),
     "is_experience_verified": (C.LOG_EXPERIENCE, None),
     "are_compliance_docs_submitted": (C.LOG_DOCUMENT, None),
-    "is_tos_accepted": (C.LOG_TERMS, "accepted"),
-    "has_active_alerts": (C.LOG_NOTIFICATION, "live"),
+    "is_tos_accepted": (C.LOG_TERMS, _accepted),
+    "has_active_alerts": (C.LOG_NOTIFICATION, _not_deleted),
 }
 FLAG_NAMES = list(PRESENCE_FLAGS)
 
@@ -67,15 +79,10 @@ MASTER_COLUMNS = [
 ]
 
 
-def _flag_condition(name: str):
+def _flag_condition(name: str) -> Column:
     log_type, extra = PRESENCE_FLAGS[name]
     cond = F.col("log_type") == log_type
-    if extra == "accepted":
-        cond = cond & (F.col("is_accepted") == 1)
-    elif extra == "live":
-        # A NULL is_deleted does not count as live for notifications.
-        cond = cond & (F.col("is_deleted") == 0)
-    return cond
+    return cond & extra() if extra else cond
 
 
 # ---------------------------------------------------------------------------
