@@ -5,6 +5,11 @@ writes the current value of every key it touched into ``<table>/epoch=n``. A rep
 of batch ``n`` after a restart recomputes the same rows from the same offsets and
 state, and overwrites that folder, so nothing is lost or counted twice. Readers
 take, per key, the row of the greatest epoch.
+
+Every ``snapshot_every`` micro-batches the current table is also written whole to
+``<table>_snapshots/upto=n``. Readers then start from the latest snapshot and read
+only the epochs after it (pruned by the ``epoch`` partition column), so reads do
+not grow with the life of the stream. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -46,25 +51,63 @@ def stream_table(
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def _child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 class ChangelogTable:
-    """A table keyed by ``key`` and stored as per-micro-batch changes."""
+    """A table keyed by ``key`` and stored as per-micro-batch changes plus snapshots."""
 
-    def __init__(self, path: str, key: Sequence[str]):
-        self.path = path
+    def __init__(self, path: str, key: Sequence[str], snapshot_every: int = 50):
+        self.path = path.rstrip("/")
         self.key = list(key)
+        self.snapshot_every = snapshot_every
+
+    @property
+    def snapshot_path(self) -> str:
+        return self.path + "_snapshots"
 
     def write_batch(self, rows: DataFrame, epoch_id: int) -> None:
         """Store the current values of the keys touched by batch ``epoch_id``."""
         rows.write.mode("overwrite").parquet(os.path.join(self.path, f"{EPOCH}={epoch_id}"))
+        if self.snapshot_every and epoch_id > 0 and epoch_id % self.snapshot_every == 0:
+            self.snapshot(rows.sparkSession, epoch_id)
+
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        done = [
+            int(name.split("=", 1)[1])
+            for name in _child_names(spark, self.snapshot_path)
+            if name.startswith("upto=") and "_SUCCESS" in _child_names(spark, f"{self.snapshot_path}/{name}")
+        ]
+        return max(done) if done else None
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """Current rows: per key, the value written by the latest micro-batch."""
-        try:
-            changes = spark.read.parquet(self.path)
-        except Exception:  # no batch has written yet
+        if not _child_names(spark, self.path):
             return None
+        changes = spark.read.parquet(self.path)
+        upto = self._latest_snapshot(spark)
+        if upto is not None:
+            base = spark.read.parquet(f"{self.snapshot_path}/upto={upto}").withColumn(EPOCH, F.lit(upto))
+            changes = base.unionByName(changes.where(F.col(EPOCH) > upto))
         return latest_per_key(changes, self.key, [F.desc(EPOCH)]).drop(EPOCH)
 
+    def snapshot(self, spark: SparkSession, epoch_id: int) -> None:
+        """Write the table as of ``epoch_id`` whole; rewriting it gives the same rows."""
+        changes = spark.read.parquet(self.path).where(F.col(EPOCH) <= epoch_id)
+        upto = self._latest_snapshot(spark)
+        if upto is not None and upto < epoch_id:
+            base = spark.read.parquet(f"{self.snapshot_path}/upto={upto}").withColumn(EPOCH, F.lit(upto))
+            changes = base.unionByName(changes.where(F.col(EPOCH) > upto))
+        current = latest_per_key(changes, self.key, [F.desc(EPOCH)]).drop(EPOCH)
+        current.write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={epoch_id}")
+
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to process everything and stop."""

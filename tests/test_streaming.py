@@ -105,3 +105,21 @@ def test_invoice_reconcile_stream_equals_batch(spark, sf001, scratch):
     delivered = spark.read.parquet(watched)
     expected = invoices.reconciliation_rows(delivered, t.portal_log, t.erp_invoice_history, t.code_lookup)
     assert normalize_rows(got.collect()) == normalize_rows(expected.collect())
+
+
+def test_changelog_snapshots_keep_latest_values(spark, scratch):
+    from ledgerlink.streaming.common import ChangelogTable
+
+    table = ChangelogTable(os.path.join(scratch, "kv"), ["k"], snapshot_every=2)
+    assert table.read(spark) is None
+    expected = {}
+    for epoch in range(7):
+        rows = [(k, epoch * 10 + k) for k in range(epoch % 3, 6, 2)]
+        df = spark.createDataFrame(rows, "k long, v long")
+        table.write_batch(df, epoch)
+        if epoch == 4:
+            table.write_batch(df, epoch)          # a replayed micro-batch rewrites the same rows
+        expected.update(dict(rows))
+        got = {r["k"]: r["v"] for r in table.read(spark).collect()}
+        assert got == expected
+    assert sorted(os.listdir(table.snapshot_path)) == ["upto=2", "upto=4", "upto=6"]
