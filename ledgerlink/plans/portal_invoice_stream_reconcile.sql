@@ -1,0 +1,21 @@
+-- Final streamed reconciliation: the batch reconciliation's rows, six of its columns.
+WITH m AS (
+    SELECT freelancer_id, max(erp_supplier_id) AS supplier_id, max(created_date) AS c,
+           max(updated_date) AS u
+    FROM portal_log WHERE log_type = 'erp_supplier' GROUP BY freelancer_id
+),
+x AS (
+    SELECT p.*, m.supplier_id AS mapped_supplier_id, m.c AS supplier_sync_date,
+           m.u AS supplier_last_update, h.history_id, h.invoice_id, h.supplier_id AS erp_actual_supplier_id,
+           h.invoice_code, h.status_code, h.rejection_reason, h.total_amount_excl_tax,
+           h.total_amount_incl_tax, h.currency_id, h.received_date, h.due_date, h.payment_date, h.active
+    FROM portal_invoice p
+    LEFT JOIN m ON m.freelancer_id = p.freelancer_id
+    LEFT JOIN erp_invoice_history h ON h.supplier_invoice_number = p.erp_invoice_number
+                                   AND h.supplier_id = m.supplier_id
+    WHERE h.active = 1 OR h.invoice_id IS NULL
+)
+SELECT x.portal_invoice_id, x.erp_invoice_number, x.mapped_supplier_id,
+       x.status_code AS erp_status_code, d.label AS erp_status_label, x.active AS is_erp_record_active
+FROM x
+LEFT JOIN code_lookup d ON d.tdesc_name = 't_ord_invoice' AND d.code = x.status_code
