@@ -101,7 +101,7 @@ def invoice_rejection_model(
         StringIndexer(inputCols=categorical, outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical]),
         VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in categorical], outputCol="features"),
-        LogisticRegression(maxIter=50, regParam=0.01, featuresCol="features", labelCol="label"),
+        LogisticRegression(maxIter=25, regParam=0.01, featuresCol="features", labelCol="label"),
     ]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(test)
@@ -162,7 +162,7 @@ def payment_delay_model(
     stages = [
         StringIndexer(inputCols=categorical, outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep"),
         VectorAssembler(inputCols=numeric + [f"{c}_idx" for c in categorical], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, maxBins=64, seed=seed),
+        GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, maxBins=64, seed=seed),
     ]
     model = Pipeline(stages=stages).fit(train)
     mean_days = train.agg(F.avg("label")).first()[0]
