@@ -14,7 +14,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from ledgerlink import jobs
-from ledgerlink.session import build_session
+from ledgerlink.session import build_session, shuffle_partitions_for
 from ledgerlink.sources import write_table
 
 
@@ -34,10 +34,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--target", required=True, help="folder to write the result to")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
-    parser.add_argument("--shuffle-partitions", type=int, default=None)
+    parser.add_argument(
+        "--shuffle-partitions", default=None,
+        help="a number, or 'auto' to size it from the bytes under --source",
+    )
     args = parser.parse_args(argv)
     existing = SparkSession.getActiveSession()
-    spark = build_session(f"ledgerlink-{args.job}", args.master, args.shuffle_partitions)
+    fixed = None if args.shuffle_partitions in (None, "auto") else int(args.shuffle_partitions)
+    spark = build_session(f"ledgerlink-{args.job}", args.master, fixed)
+    if args.shuffle_partitions == "auto":
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(spark, args.source)))
     df = registry[args.job](spark, args.source)
     write_table(df, args.target, fmt=args.format)
     if existing is None:

@@ -66,3 +66,26 @@ def state_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark).rstrip('/')}/ledgerlink/{job}/{digest}"
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes stored under ``path`` (a file or a folder), from the file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def shuffle_partitions_for(
+    spark: SparkSession, source_dir: str, target_bytes: int = 256 * 1024 * 1024, ceiling: int = 100_000
+) -> int:
+    """A starting shuffle partition count for jobs over ``source_dir``.
+
+    One partition per ``target_bytes`` of (compressed) input, so that the largest
+    shuffle's partitions fit in executor memory without spilling much; never fewer
+    than the cluster's default parallelism, and capped at ``ceiling``. Adaptive
+    execution then coalesces partitions that turn out small.
+    """
+    size = input_bytes(spark, source_dir)
+    floor = spark.sparkContext.defaultParallelism
+    return max(floor, min(ceiling, -(-size // target_bytes)))

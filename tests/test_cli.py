@@ -23,3 +23,19 @@ def test_cli_writes_and_replaces_result(spark, sf001, tmp_path):
 def test_cli_lists_every_job():
     names = set(cli.available_jobs())
     assert {"worker_master", "profile_features", "invoice_reconciliation", "approver_chain"} <= names
+
+
+def test_auto_shuffle_partitions(spark, sf001, tmp_path):
+    from ledgerlink.session import input_bytes, shuffle_partitions_for
+
+    size = input_bytes(spark, sf001)
+    assert size > 0
+    assert shuffle_partitions_for(spark, sf001) == spark.sparkContext.defaultParallelism
+    assert shuffle_partitions_for(spark, sf001, target_bytes=1024) == min(100_000, -(-size // 1024))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        cli.main(["supplier_mapping", "--source", sf001, "--target", str(tmp_path / "m"),
+                  "--shuffle-partitions", "auto"])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
