@@ -15,8 +15,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlink.functions import zero_if_null
-
 
 def presence_aggregate(
     log: DataFrame,
@@ -45,11 +43,7 @@ def attach_presence(
 
     ``presence`` must have one row per key, so the row count of ``base`` is kept.
     """
-    joined = base.join(presence, key, "left")
-    return joined.select(
-        *[F.col(c) for c in joined.columns if c not in flag_names],
-        *[zero_if_null(name).cast("int").alias(name) for name in flag_names],
-    )
+    return base.join(presence, key, "left").fillna(0, subset=flag_names)
 
 
 def distinct_marker(rows: DataFrame, key: str, name: str) -> DataFrame:

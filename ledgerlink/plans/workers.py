@@ -321,10 +321,7 @@ def erp_supplier_sync(portal_log: DataFrame) -> DataFrame:
 def flag_aggregate(rows: DataFrame) -> DataFrame:
     """The nine flags (1 or NULL) and three dates per freelancer of ``rows``."""
     flags = {name: _flag_condition(name) for name in FLAG_NAMES}
-    values = {
-        name: (_flag_condition(owner), F.col(column))
-        for name, (owner, column) in FLAG_DATES.items()
-    }
+    values = {name: (flags[owner], F.col(column)) for name, (owner, column) in FLAG_DATES.items()}
     return presence_aggregate(rows, FID, flags, values)
 
 
