@@ -37,9 +37,6 @@ REFERENCES: tuple[tuple[str, str, str, str, bool], ...] = (
     ("hr_worker", "approver_id", "hr_worker", FID, False),
 )
 
-REPORT_SCHEMA = "table_name string, row_key string, reason string"
-
-
 def row_key(spec: TableSpec) -> Column:
     """The row's key columns as text, joined by ':'."""
     return F.concat_ws(":", *[F.col(c).cast("string") for c in spec.key])
@@ -60,8 +57,6 @@ def null_checks(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def duplicate_key_checks(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows whose unique key occurs more than once (every copy is reported)."""
-    if not spec.unique:
-        return df.sparkSession.createDataFrame([], REPORT_SCHEMA)
     keyed = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.key]))
     repeated = keyed.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
     return _report(keyed.join(repeated.select(*spec.key), list(spec.key), "left_semi"), spec,
@@ -97,7 +92,8 @@ def raw_input_validation(tables: Tables) -> DataFrame:
     for name, spec in ALL_TABLES.items():
         df = tables.get(name)
         parts.append(null_checks(df, spec))
-        parts.append(duplicate_key_checks(df, spec))
+        if spec.unique:
+            parts.append(duplicate_key_checks(df, spec))
     parts.append(conflicting_copies(tables.get("portal_log")))
     parts.extend(reference_checks(tables))
     return reduce(lambda a, b: a.unionByName(b), parts)
