@@ -9,7 +9,7 @@ Features are built with DataFrame joins and aggregations; the estimators are
 Spark ML's distributed ones, so training scales with the cluster. Rows are
 assigned to training or held-out sets by a hash of their key, so a rerun gives
 the same split, and each result carries its held-out quality next to a naive
-baseline, so a reader can judge whether the model beats guessing.
+baseline, so a reader can see whether the model beats guessing.
 """
 
 from __future__ import annotations
