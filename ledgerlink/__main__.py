@@ -1,8 +1,11 @@
 """Command line: run one job over a source folder and write its result table.
 
     python -m ledgerlink worker_master --source /data/raw --target /data/out/worker_master
+    python -m ledgerlink worker_master profile_features invoice_reconciliation \
+        --source /data/raw --target /data/out
 
-The result replaces any previous run at ``--target``. Without ``--master`` the
+One job writes to ``--target``; several jobs run in one application and each writes
+to ``<target>/<job>``. A result replaces any previous run at its folder. Without ``--master`` the
 session takes its master and resources from ``spark-submit`` or the cluster.
 """
 
@@ -29,7 +32,7 @@ def available_jobs() -> dict[str, object]:
 def main(argv: list[str] | None = None) -> None:
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="ledgerlink", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(registry))
+    parser.add_argument("job", nargs="+", choices=sorted(registry))
     parser.add_argument("--source", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--target", required=True, help="folder to write the result to")
     parser.add_argument("--format", default="parquet")
@@ -41,11 +44,12 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     existing = SparkSession.getActiveSession()
     fixed = None if args.shuffle_partitions in (None, "auto") else int(args.shuffle_partitions)
-    spark = build_session(f"ledgerlink-{args.job}", args.master, fixed)
+    spark = build_session(f"ledgerlink-{'-'.join(args.job)}", args.master, fixed)
     if args.shuffle_partitions == "auto":
         spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(spark, args.source)))
-    df = registry[args.job](spark, args.source)
-    write_table(df, args.target, fmt=args.format)
+    for job in args.job:
+        target = args.target if len(args.job) == 1 else f"{args.target.rstrip('/')}/{job}"
+        write_table(registry[job](spark, args.source), target, fmt=args.format)
     if existing is None:
         spark.stop()
 

@@ -39,3 +39,9 @@ def test_auto_shuffle_partitions(spark, sf001, tmp_path):
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_cli_runs_several_jobs(spark, sf001, tmp_path):
+    cli.main(["supplier_mapping", "erp_status_dictionary", "--source", sf001, "--target", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "supplier_mapping")).count() == jobs.supplier_mapping(spark, sf001).count()
+    assert spark.read.parquet(str(tmp_path / "erp_status_dictionary")).count() > 0
