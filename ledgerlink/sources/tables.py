@@ -41,14 +41,22 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*cols)
 
 
-_FILE_TYPES: dict[str, dict[str, str]] = {}
+_FILE_TYPES: dict[tuple[str, int], dict[str, str]] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
 
 
 def _file_types(spark: SparkSession, path: str) -> dict[str, str]:
-    """Column types stored in the files at ``path``, read once per path and process."""
-    if path not in _FILE_TYPES:
-        _FILE_TYPES[path] = dict(spark.read.parquet(path).dtypes)
-    return _FILE_TYPES[path]
+    """Column types stored at ``path``; read again only when the path was rewritten."""
+    key = (path, _modified(spark, path))
+    if key not in _FILE_TYPES:
+        _FILE_TYPES[key] = dict(spark.read.parquet(path).dtypes)
+    return _FILE_TYPES[key]
 
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

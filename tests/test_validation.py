@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 from datetime import datetime
 from decimal import Decimal
 
@@ -95,3 +96,17 @@ def test_boolean_flags_are_cast_on_load(spark, tmp_path):
     df = Tables(spark, str(tmp_path)).business_unit
     assert dict(df.dtypes)["is_active_entity"] == "int"
     assert sorted(r["is_active_entity"] for r in df.collect()) == [0, 1]
+
+
+def test_rewritten_input_is_read_with_its_new_types(spark, tmp_path):
+    path = str(tmp_path / "business_unit.parquet")
+    spark.createDataFrame([("EU_CZ", "CZ", "Czechia", "Europe", 1)],
+                          "business_unit_code string, country_code string, country_name string, region string, "
+                          "is_active_entity int").write.parquet(path)
+    assert Tables(spark, str(tmp_path)).business_unit.count() == 1
+    time.sleep(1.1)  # let the folder's modification time move on
+    spark.createDataFrame([("EU_CZ", "CZ", "Czechia", "Europe", True), ("EU_PL", "PL", "Poland", "Europe", False)],
+                          "business_unit_code string, country_code string, country_name string, region string, "
+                          "is_active_entity boolean").write.mode("overwrite").parquet(path)
+    df = Tables(spark, str(tmp_path)).business_unit
+    assert sorted(r["is_active_entity"] for r in df.collect()) == [0, 1]
