@@ -5,7 +5,8 @@
         --source /data/raw --target /data/out
 
 One job writes to ``--target``; several jobs run in one application and each writes
-to ``<target>/<job>``. A result replaces any previous run at its folder. Without ``--master`` the
+to ``<target>/<job>``. Each run is a new folder there (see
+``ledgerlink.sources.write_table``); ``read_result`` gives the latest complete one. Without ``--master`` the
 session takes its master and resources from ``spark-submit`` or the cluster.
 """
 

@@ -1,10 +1,10 @@
 """Inputs and outputs: declared schemas, checked loading and result writing."""
 
 from ledgerlink.sources.schemas import ALL_TABLES, TableSpec
-from ledgerlink.sources.sinks import read_result, save_as_table, write_table
+from ledgerlink.sources.sinks import latest_run, read_result, write_table
 from ledgerlink.sources.tables import MissingColumnsError, Tables, conform, read_table
 
 __all__ = [
     "ALL_TABLES", "TableSpec", "Tables", "conform", "read_table", "MissingColumnsError",
-    "write_table", "save_as_table", "read_result",
+    "write_table", "read_result", "latest_run",
 ]

@@ -1,27 +1,60 @@
-"""Writing job results.
-
-A result replaces the previous run whole: Spark's overwrite mode writes new files
-and drops the old ones, and the jobs are deterministic, so rerunning after a stop
-gives the same table. A sorted result is written after its global sort, so the part
-files are in key order.
+"""Writing job results without deleting anything.
+
+Each run of a job writes a new, uniquely named folder ``<target>/run=<time>-<id>``
+and never touches earlier runs. A run is complete once Spark has committed its
+``_SUCCESS`` marker; :func:`read_result` returns the latest complete run, so a new
+run replaces the previous one whole for readers, and a run stopped half way is
+simply ignored (rerunning writes a fresh, complete one). A sorted result is written
+after its global sort, so the part files of a run are in key order. Old runs stay
+until a retention process outside the jobs removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
+RUN_PREFIX = "run="
 
-def write_table(df: DataFrame, target: str, *, fmt: str = "parquet") -> str:
-    """Write ``df`` to the folder ``target``, replacing any previous run."""
-    df.write.mode("overwrite").format(fmt).save(target)
-    return target
 
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-def save_as_table(df: DataFrame, table_name: str) -> str:
-    """Write ``df`` as a catalog table, replacing any previous run."""
-    df.write.mode("overwrite").saveAsTable(table_name)
-    return table_name
+
+def write_table(df: DataFrame, target: str, *, fmt: str = "parquet") -> str:
+    """Write ``df`` as a new run under ``target`` and return the run's folder."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    run = f"{target.rstrip('/')}/{RUN_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").format(fmt).save(run)
+    return run
+
+
+def latest_run(spark: SparkSession, target: str) -> str | None:
+    """The folder of the latest complete run under ``target``, if any."""
+    fs, hpath = _fs_and_path(spark, target)
+    if not fs.exists(hpath):
+        return None
+    runs = sorted(
+        (status.getPath().getName() for status in fs.listStatus(hpath)
+         if status.isDirectory() and status.getPath().getName().startswith(RUN_PREFIX)),
+        reverse=True,
+    )
+    for name in runs:
+        folder = f"{target.rstrip('/')}/{name}"
+        marker_fs, marker = _fs_and_path(spark, f"{folder}/_SUCCESS")
+        if marker_fs.exists(marker):
+            return folder
+    return None
 
 
 def read_result(spark: SparkSession, target: str, *, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(target)
+    """The latest complete run written to ``target``."""
+    run = latest_run(spark, target)
+    if run is None:
+        raise FileNotFoundError(f"no complete run under {target}")
+    return spark.read.format(fmt).load(run)
+

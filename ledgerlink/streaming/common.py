@@ -1,10 +1,11 @@
 """Building blocks for the streaming jobs: sources, keyed tables and runs.
 
 Keyed tables are written by ``foreachBatch`` as a changelog: micro-batch ``n``
-writes the current value of every key it touched into ``<table>/epoch=n``. A replay
+appends the current value of every key it touched to ``<table>/epoch=n``. A replay
 of batch ``n`` after a restart recomputes the same rows from the same offsets and
-state, and overwrites that folder, so nothing is lost or counted twice. Readers
-take, per key, the row of the greatest epoch.
+state and appends them again; readers take, per key, a row of the greatest epoch,
+and copies within an epoch are identical, so nothing is lost or counted twice.
+Nothing is ever deleted or overwritten.
 
 Every ``snapshot_every`` micro-batches the current table is also written whole to
 ``<table>_snapshots/upto=n``. Readers then start from the latest snapshot and read
@@ -75,7 +76,7 @@ class ChangelogTable:
 
     def write_batch(self, rows: DataFrame, epoch_id: int) -> None:
         """Store the current values of the keys touched by batch ``epoch_id``."""
-        rows.write.mode("overwrite").parquet(os.path.join(self.path, f"{EPOCH}={epoch_id}"))
+        rows.write.mode("append").parquet(os.path.join(self.path, f"{EPOCH}={epoch_id}"))
         if self.snapshot_every and epoch_id > 0 and epoch_id % self.snapshot_every == 0:
             self.snapshot(rows.sparkSession, epoch_id)
 
@@ -99,14 +100,16 @@ class ChangelogTable:
         return latest_per_key(changes, self.key, [F.desc(EPOCH)]).drop(EPOCH)
 
     def snapshot(self, spark: SparkSession, epoch_id: int) -> None:
-        """Write the table as of ``epoch_id`` whole; rewriting it gives the same rows."""
+        """Write the table as of ``epoch_id`` whole (a replay appends identical rows)."""
         changes = spark.read.parquet(self.path).where(F.col(EPOCH) <= epoch_id)
         upto = self._latest_snapshot(spark)
-        if upto is not None and upto < epoch_id:
+        if upto is not None and upto >= epoch_id:
+            return
+        if upto is not None:
             base = spark.read.parquet(f"{self.snapshot_path}/upto={upto}").withColumn(EPOCH, F.lit(upto))
             changes = base.unionByName(changes.where(F.col(EPOCH) > upto))
         current = latest_per_key(changes, self.key, [F.desc(EPOCH)]).drop(EPOCH)
-        current.write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={epoch_id}")
+        current.write.mode("append").parquet(f"{self.snapshot_path}/upto={epoch_id}")
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

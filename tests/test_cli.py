@@ -4,6 +4,7 @@ import os
 
 from ledgerlink import __main__ as cli
 from ledgerlink import jobs
+from ledgerlink.sources import latest_run, read_result
 from tests.compare import normalize_rows
 
 
@@ -11,13 +12,24 @@ def test_cli_writes_and_replaces_result(spark, sf001, tmp_path):
     target = str(tmp_path / "recon")
     args = ["invoice_reconciliation", "--source", sf001, "--target", target]
     cli.main(args)
-    first_count = spark.read.parquet(target).count()
+    first_run = latest_run(spark, target)
+    first_count = read_result(spark, target).count()
     cli.main(args)
-    again = spark.read.parquet(target)
+    second_run = latest_run(spark, target)
+    again = read_result(spark, target)
     expected = jobs.invoice_reconciliation(spark, sf001)
+    assert second_run != first_run and second_run > first_run
     assert normalize_rows(again.collect()) == normalize_rows(expected.collect())
     assert first_count == again.count() == expected.count()
-    assert os.path.exists(os.path.join(target, "_SUCCESS"))
+    assert os.path.exists(os.path.join(first_run, "_SUCCESS"))        # earlier runs are kept
+
+
+def test_incomplete_run_is_ignored(spark, sf001, tmp_path):
+    target = str(tmp_path / "m")
+    cli.main(["supplier_mapping", "--source", sf001, "--target", target])
+    done = latest_run(spark, target)
+    os.makedirs(os.path.join(target, "run=99999999T000000000000-stopped"))   # a run stopped before commit
+    assert latest_run(spark, target) == done
 
 
 def test_cli_lists_every_job():
@@ -43,5 +55,5 @@ def test_auto_shuffle_partitions(spark, sf001, tmp_path):
 
 def test_cli_runs_several_jobs(spark, sf001, tmp_path):
     cli.main(["supplier_mapping", "erp_status_dictionary", "--source", sf001, "--target", str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path / "supplier_mapping")).count() == jobs.supplier_mapping(spark, sf001).count()
-    assert spark.read.parquet(str(tmp_path / "erp_status_dictionary")).count() > 0
+    assert read_result(spark, str(tmp_path / "supplier_mapping")).count() == jobs.supplier_mapping(spark, sf001).count()
+    assert read_result(spark, str(tmp_path / "erp_status_dictionary")).count() > 0
