@@ -1,4 +1,4 @@
-"""Command line: run one job over a source folder and write its result table.
+"""Command line: run jobs over a source folder and write their result tables.
 
     python -m ledgerlink worker_master --source /data/raw --target /data/out/worker_master
     python -m ledgerlink worker_master profile_features invoice_reconciliation \
@@ -33,7 +33,10 @@ def available_jobs() -> dict[str, object]:
 def main(argv: list[str] | None = None) -> None:
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="ledgerlink", description=__doc__.splitlines()[0])
-    parser.add_argument("job", nargs="+", choices=sorted(registry))
+    parser.add_argument(
+        "job", nargs="+", choices=sorted(registry), metavar="JOB",
+        help="one or more jobs, e.g. worker_master; any function of ledgerlink.jobs",
+    )
     parser.add_argument("--source", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--target", required=True, help="folder to write the result to")
     parser.add_argument("--format", default="parquet")
