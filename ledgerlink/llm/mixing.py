@@ -123,22 +123,24 @@ def whole_copies(rated: DataFrame) -> DataFrame:
     rated = (
         rated.withColumn("copies", F.floor("rate"))
         .withColumn("order", F.when(fraction > 0, F.col("draw") / fraction))
-        .withColumn("bin", F.least(F.floor(F.col("order") * ORDER_BINS), F.lit(8 * ORDER_BINS)).cast("int"))
+        .withColumn("bin", F.coalesce(
+            F.least(F.floor(F.col("order") * ORDER_BINS), F.lit(8 * ORDER_BINS)),
+            F.pmod(F.xxhash64("id"), F.lit(ORDER_BINS)) - ORDER_BINS,  # whole rates: nothing to order
+        ).cast("int"))
     )
     bins = rated.groupBy("source", "bin").agg(
         F.sum("size").alias("bin_size"), F.sum(F.col("size") * F.col("copies")).alias("whole"), F.max("target").alias("target")
     )
     source = Window.partitionBy("source")
-    earlier = source.orderBy(F.col("bin").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = source.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = bins.select(
         F.col("source").alias("bin_source"),
         F.col("bin").alias("bin_bin"),
         (F.col("target") - F.sum("whole").over(source)).alias("room"),
-        F.coalesce(F.sum(F.when(F.col("bin").isNotNull(), F.col("bin_size"))).over(earlier), F.lit(0)).alias("before"),
+        F.coalesce(F.sum(F.when(F.col("bin") >= 0, F.col("bin_size"))).over(earlier), F.lit(0)).alias("before"),
     )
-    same_bin = F.col("source").eqNullSafe(F.col("bin_source")) & F.col("bin").eqNullSafe(F.col("bin_bin"))
-    spread = F.when(F.col("bin").isNull(), F.pmod(F.xxhash64("id"), F.lit(ORDER_BINS)))  # nothing to order there
-    within = Window.partitionBy("source", "bin", spread).orderBy("order", "id", "size")
+    same_bin = F.col("source").eqNullSafe(F.col("bin_source")) & (F.col("bin") == F.col("bin_bin"))
+    within = Window.partitionBy("source", "bin").orderBy("order", "id", "size")
     chosen = rated.join(bins, same_bin).withColumn("until", F.col("before") + F.sum("size").over(within))
     extra = F.col("order").isNotNull() & (F.col("until") <= F.col("room"))
     chosen = cut(chosen.select("id", "source", "size", "target", "rate", "draw", F.when(extra, F.col("copies") + 1).otherwise(F.col("copies")).alias("copies")))
