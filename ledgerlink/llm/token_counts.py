@@ -21,7 +21,7 @@ from ledgerlink.llm.vocabulary import Vocabulary, special_splitter, word_splitte
 #: How lower-case vocabularies with word ends split a normalised text; the rest is dropped.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
-WORDS_LIMIT = 500_000
+WORDS_LIMIT = 300_000
 SHORT = 48
 NONE = (2**31, -1)
 
