@@ -57,9 +57,13 @@ def normalize_email(col: Column | str) -> Column:
 
 
 def normalize_invoice_number(col: Column | str) -> Column:
-    """Drop trailing spaces and lower-case; leading and inner spaces still matter."""
+    """Drop trailing spaces and case; leading and inner spaces still matter.
+
+    Upper case comes first: some letters, such as the Greek sigma, have two lower-case
+    forms and one upper-case form.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.rtrim(c))
+    return F.lower(F.upper(F.rtrim(c)))
 
 
 def day_diff(later: Column | str, earlier: Column | str) -> Column:

@@ -9,6 +9,8 @@ recomputed from the first round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +29,14 @@ def _label_sum(labels: DataFrame) -> int:
     return int(total or 0)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` for undirected ``edges(src, dst)``; component = smallest id.
 
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of its label.
     Labels only fall and always name a node of the same component, so at the fixed
-    point every node carries its component's smallest id.
+    point every node carries its component's smallest id. Nodes without an edge take no
+    part in the rounds.
     """
     both = (
         edges.select("src", "dst")
@@ -42,9 +45,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         .distinct()
     )
     both = cut(both)
-    labels = cut(nodes.select(F.col("id"), F.col("id").alias("label")).distinct())
+    linked = both.select(F.col("src").alias("id")).distinct()
+    labels = cut(linked.select("id", F.col("id").alias("label")))
     previous = _label_sum(labels)
-    for _ in range(max_rounds):
+    while True:
         proposals = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label"
         )
@@ -58,10 +62,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         if current == previous:
             break
         previous = current
-    return labels.select("id", F.col("label").alias("component"))
+    alone = nodes.select("id").distinct().join(linked, "id", "left_anti").select("id", F.col("id").alias("component"))
+    return labels.select("id", F.col("label").alias("component")).unionByName(alone)
 
 
-def reach_tops(nodes: DataFrame, edges: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def reach_tops(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, top, depth)``: each top reachable from each node, with the fewest edges.
 
     ``edges(src, dst)`` point from a node to its parent; tops are nodes without an
@@ -71,9 +76,8 @@ def reach_tops(nodes: DataFrame, edges: DataFrame, max_depth: int = 10_000) -> D
     """
     node_ids = nodes.select("id").distinct()
     tops = node_ids.join(edges.select(F.col("src").alias("id")), "id", "left_anti")
-    found = cut(tops.select("id", F.col("id").alias("top"), F.lit(0).alias("depth")))
-    frontier = found
-    for depth in range(1, max_depth + 1):
+    frontier = found = cut(tops.select("id", F.col("id").alias("top"), F.lit(0).alias("depth")))
+    for depth in count(1):
         step = (
             edges.join(frontier.select(F.col("id").alias("dst"), "top"), "dst")
             .select(F.col("src").alias("id"), "top")
@@ -108,7 +112,7 @@ def _trim(edges: DataFrame) -> DataFrame:
     return edges
 
 
-def strongly_connected(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def strongly_connected(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for nodes in strongly connected components of two or more.
 
     Nodes that cannot lie on a cycle are trimmed first. Then each pass colours
@@ -120,14 +124,14 @@ def strongly_connected(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     spark = edges.sparkSession
     edges = cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     result = None
-    for _ in range(max_rounds):
+    while True:
         edges = _trim(edges)
         if edges.isEmpty():
             break
         nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
         colors = cut(nodes.select("id", F.col("id").alias("label")))
         previous = _label_sum(colors)
-        for _ in range(max_rounds):
+        while True:
             pushed = edges.join(colors.withColumnRenamed("id", "src"), "src").select(
                 F.col("dst").alias("id"), "label"
             )
@@ -142,7 +146,7 @@ def strongly_connected(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         colored = cut(colored)
         members = cut(colors.where(F.col("id") == F.col("label")).select("id", F.col("label").alias("component")))
         size = members.count()
-        for _ in range(max_rounds):
+        while True:
             back = colored.join(members.select(F.col("id").alias("dst"), "component"), "dst").where(
                 F.col("color") == F.col("component")
             ).select(F.col("src").alias("id"), "component")

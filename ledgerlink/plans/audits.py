@@ -59,13 +59,18 @@ def hub_unit_check(spark: SparkSession, business_unit: DataFrame, settings: Sett
     return out.withColumn("status", status)
 
 
-def _repeated_keys(df: DataFrame, table: str, key) -> DataFrame:
-    keyed = df.select(key.cast("string").alias("key_value")).where(F.col("key_value").isNotNull())
+def _repeated_keys(df: DataFrame, table: str, *key: str) -> DataFrame:
+    """Keys without NULLs that occur more than once; several columns are joined by a colon."""
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
     return (
-        keyed.groupBy("key_value")
+        df.where(present).groupBy(*key)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .where(F.col("row_count") > 1)
-        .select(F.lit(table).alias("table_name"), "key_value", "row_count")
+        .select(
+            F.lit(table).alias("table_name"),
+            F.concat_ws(":", *(F.col(c).cast("string") for c in key)).alias("key_value"),
+            "row_count",
+        )
     )
 
 
@@ -78,11 +83,11 @@ def duplicate_key_report(
 ) -> DataFrame:
     """Natural keys occurring more than once where the jobs assume them unique."""
     return _union_all([
-        _repeated_keys(hr_worker, "hr_worker", F.col(FID)),
-        _repeated_keys(hr_applicant, "hr_applicant", F.col("internal_profile_id")),
-        _repeated_keys(business_unit, "business_unit", F.col("business_unit_code")),
-        _repeated_keys(code_lookup, "code_lookup", F.concat(F.col("tdesc_name"), F.lit(":"), F.col("code"))),
-        _repeated_keys(portal_log, "portal_log", F.col("log_id")),
+        _repeated_keys(hr_worker, "hr_worker", FID),
+        _repeated_keys(hr_applicant, "hr_applicant", "internal_profile_id"),
+        _repeated_keys(business_unit, "business_unit", "business_unit_code"),
+        _repeated_keys(code_lookup, "code_lookup", "tdesc_name", "code"),
+        _repeated_keys(portal_log, "portal_log", "log_id"),
     ])
 
 
@@ -204,10 +209,8 @@ def late_log_rows(portal_log: DataFrame, max_lag_hours: int = 24) -> DataFrame:
     late = portal_log.where(
         F.col("ingested_at") > F.col("created_date") + F.make_dt_interval(hours=F.lit(max_lag_hours))
     ).select(FID, "log_id", "log_type", "created_date", "ingested_at")
-    lag_hours = F.floor(
-        (F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("created_date").cast("timestamp")))
-        / F.lit(3_600_000_000)
-    ).cast("long")
+    lag = F.col("ingested_at") - F.col("created_date")  # of local times, so clock changes don't count
+    lag_hours = (F.extract(F.lit("DAY"), lag) * 24 + F.extract(F.lit("HOUR"), lag)).cast("long")
     return late.dropDuplicates(["log_id"]).select(
         "log_id", "log_type", FID, "created_date", "ingested_at", lag_hours.alias("lag_hours")
     )

@@ -39,7 +39,7 @@ def profile_version_rank(worker_profile: DataFrame) -> DataFrame:
 
 def worker_profile_as_of(worker_profile: DataFrame, as_of: datetime = DEFAULT_SETTINGS.as_of) -> DataFrame:
     """Versions valid at ``as_of``: started by then and not yet ended (NULL end is open)."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = F.lit(as_of.isoformat()).cast("timestamp_ntz")  # no time zone takes part
     return worker_profile.where(
         (F.col("active_start_time") <= t)
         & (F.col("active_end_time").isNull() | (F.col("active_end_time") > t))
@@ -91,7 +91,7 @@ def erp_status_transitions(erp_invoice_history: DataFrame) -> DataFrame:
 
 def invoice_status_as_of(erp_invoice_history: DataFrame, as_of: datetime = DEFAULT_SETTINGS.as_of) -> DataFrame:
     """Each invoice's version in force at ``as_of`` (latest load time not after it)."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = F.lit(as_of.isoformat()).cast("timestamp_ntz")  # no time zone takes part
     rows = erp_invoice_history.where(F.col("invoice_id").isNotNull() & (F.col("valid_from") <= t))
     latest = latest_per_key(
         rows.select("invoice_id", "history_id", "version_no", "status_code", "valid_from", "active"),

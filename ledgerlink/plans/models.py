@@ -159,10 +159,12 @@ def payment_delay_model(
     train, test = paid.where(~test_mask), paid.where(test_mask)
     categorical = ["currency", "agreement", "unit"]
     numeric = ["log_amount", "terms_days", "received_month", "received_weekday", "version_no"]
+    # a tree needs a bin for each category, and one for those that it hasn't seen
+    most = max(train.agg(*(F.countDistinct(c) for c in categorical)).first())
     stages = [
         StringIndexer(inputCols=categorical, outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep"),
         VectorAssembler(inputCols=numeric + [f"{c}_idx" for c in categorical], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, maxBins=64, seed=seed),
+        GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, maxBins=max(64, most + 1), seed=seed),
     ]
     model = Pipeline(stages=stages).fit(train)
     mean_days = train.agg(F.avg("label")).first()[0]

@@ -66,7 +66,7 @@ def duplicate_key_checks(df: DataFrame, spec: TableSpec) -> DataFrame:
 def conflicting_copies(portal_log: DataFrame) -> DataFrame:
     """Log rows whose log id is shared by a row with other values."""
     spec = ALL_TABLES["portal_log"]
-    fingerprint = F.xxhash64(*[F.col(c) for c in spec.column_names])
+    fingerprint = F.struct(*[F.col(c) for c in spec.column_names])  # NULLs count as values
     hashed = portal_log.where(F.col("log_id").isNotNull()).withColumn("__h", fingerprint)
     conflicts = hashed.groupBy("log_id").agg(F.countDistinct("__h").alias("__v")).where(F.col("__v") > 1)
     return _report(hashed.join(conflicts.select("log_id"), "log_id", "left_semi"), spec,

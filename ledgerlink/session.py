@@ -41,29 +41,35 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared checkpoint folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming progress store their state below it.
-    When the session names none, a ``_checkpoints`` folder inside the SQL warehouse
-    (``spark.sql.warehouse.dir``, where managed tables live and every executor can
-    reach) is set as the session's checkpoint folder.
+    Jobs that cut lineage or keep streaming progress store their state below it. It is
+    the same folder in every session, so a restarted job finds its state again. A local
+    session that names none uses ``_checkpoints`` in the SQL warehouse; on a cluster
+    executors might not reach that, so there the setting is required.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_checkpoints"
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    return root
 
 
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
     """A folder below the checkpoint root for one job's durable state over one source.
 
     The source path is part of the name, so the same job over another input starts
-    fresh while a rerun over the same input resumes where it stopped.
+    fresh while a rerun over the same input resumes where it stopped. So are the length
+    and time of a single file: rewritten, it is another input.
     """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and (status := files.getFileStatus(path)).isFile():
+        source = f"{source} {status.getLen()} {status.getModificationTime()}"
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark).rstrip('/')}/ledgerlink/{job}/{digest}"
 
@@ -77,15 +83,15 @@ def input_bytes(spark: SparkSession, path: str) -> int:
 
 
 def shuffle_partitions_for(
-    spark: SparkSession, source_dir: str, target_bytes: int = 256 * 1024 * 1024, ceiling: int = 100_000
+    spark: SparkSession, source_dir: str, target_bytes: int = 256 * 1024 * 1024
 ) -> int:
     """A starting shuffle partition count for jobs over ``source_dir``.
 
     One partition per ``target_bytes`` of (compressed) input, so that the largest
     shuffle's partitions fit in executor memory without spilling much; never fewer
-    than the cluster's default parallelism, and capped at ``ceiling``. Adaptive
+    than the cluster's default parallelism. Adaptive
     execution then coalesces partitions that turn out small.
     """
     size = input_bytes(spark, source_dir)
     floor = spark.sparkContext.defaultParallelism
-    return max(floor, min(ceiling, -(-size // target_bytes)))
+    return max(floor, -(-size // target_bytes))
