@@ -30,8 +30,8 @@ from ledgerlink.llm.vocabulary import Vocabulary, special_splitter, word_splitte
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 AHEAD = 6
-TABLE_LIMIT = 100_000
-PIECES_LIMIT = 60_000
+TABLE_LIMIT = 200_000
+PIECES_LIMIT = 100_000
 NEVER = 2**31
 
 #: A space before white space or at the end.
