@@ -44,8 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, ids, n_tokens, text``: token ids, and the text as decoded from them."""
     tokenizer = vocabulary.read_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = bpe_automaton.encode_texts(docs, tokenizer)
-    return bpe_automaton.decode_ids(encoded.withColumn("encoded", F.col("ids")), tokenizer, ids_col="encoded")
+    return bpe_automaton.encode_texts(docs, tokenizer, decoded_col="text")
 
 
 STAGES = [

@@ -30,8 +30,8 @@ from ledgerlink.llm.vocabulary import Vocabulary, special_splitter, word_splitte
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 AHEAD = 6
-TABLE_LIMIT = 200_000
-PIECES_LIMIT = 100_000
+TABLE_LIMIT = 50_000
+PIECES_LIMIT = 200_000
 NEVER = 2**31
 
 #: A space before white space or at the end.
@@ -136,9 +136,6 @@ class MergeAutomaton:
                 self.table[state, word[at : at + AHEAD]] = (token, length)
             state, at = token, at + length
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.labels.__getitem__, ids))
-
 
 class _Pieces(dict):
     """Packed ids of pieces by their text; forgotten when there are too many."""
@@ -156,12 +153,23 @@ class _Pieces(dict):
         return packed
 
 
+class TextDecoder:
+    """Turns packed ids into text by writing out the label of each arc."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.labels = vocabulary.tokens | {i: name.encode("utf-8") for name, i in vocabulary.special.items()}
+
+    def decode(self, ids: bytes) -> str:
+        return b"".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 class TextEncoder:
     """Encodes whole texts to packed little-endian unsigned 32-bit ids."""
 
     def __init__(self, tokenizer: str):
         vocabulary = Vocabulary.from_json(tokenizer)
         automaton = MergeAutomaton(vocabulary)
+        self.decode = TextDecoder(vocabulary).decode
         self.split, self.cut = word_splitter(SPLIT), special_splitter(vocabulary.special)
         self.special = {name: pack("<I", i) for name, i in vocabulary.special.items()}
         self.words = _Pieces(lambda word: array("I", automaton.encode(word.encode("utf-8"))).tobytes())
@@ -192,27 +200,38 @@ def text_encoder(tokenizer: str) -> TextEncoder:
     return TextEncoder(tokenizer)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+@lru_cache(2)
+def text_decoder(tokenizer: str) -> TextDecoder:
+    """One decoder for all tasks of a worker process."""
+    return TextDecoder(Vocabulary.from_json(tokenizer))
+
+
+def encode_texts(
+    docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", decoded_col: str | None = None
+) -> DataFrame:
     """``id_col, ids, n_tokens`` per document; ``tokenizer`` is the vocabulary file's content.
 
     ``ids`` holds the token ids as little-endian unsigned 32-bit integers, one after the
     other, as training readers map them into memory. A null or empty text has no tokens.
     Special tokens written in a text are encoded as such. Rows are independent: repeated
-    and null ids are kept as they are, and other columns are not read.
+    and null ids are kept as they are, and other columns are not read. ``decoded_col``
+    names a further column for the text as decoded from the ids, in the same pass.
     """
+    names = [id_col, "ids", "n_tokens", *([decoded_col] if decoded_col else [])]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = text_encoder(tokenizer).encode
+        encoder = text_encoder(tokenizer)
         for batch in batches:
             for rows in _slices(batch):
-                ids = [packed(text.as_py() or "") for text in rows.column(1)]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())],
-                    names=[id_col, "ids", "n_tokens"],
-                )
+                ids = [encoder.encode(text.as_py() or "") for text in rows.column(1)]
+                columns = [rows.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())]
+                if decoded_col:
+                    columns.append(pa.array(map(encoder.decode, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(encode, f"`{id_col}` {id_type}, ids binary, n_tokens long")
+    fields = f"`{id_col}` {id_type}, ids binary, n_tokens long" + (f", `{decoded_col}` string" if decoded_col else "")
+    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(encode, fields)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -224,15 +243,10 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", text_co
     kept = [c for c in encoded.columns if c not in (ids_col, text_col)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary.from_json(tokenizer)
-        label = (vocabulary.tokens | {i: name.encode("utf-8") for name, i in vocabulary.special.items()}).__getitem__
+        text_of = text_decoder(tokenizer).decode
         for batch in batches:
             for rows in _slices(batch):
-                texts = [
-                    None if ids.as_py() is None
-                    else b"".join(map(label, np.frombuffer(ids.as_py(), "<u4").tolist())).decode("utf-8", "replace")
-                    for ids in rows.column(0)
-                ]
+                texts = [None if ids is None else text_of(ids) for ids in rows.column(0).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*rows.columns[1:], pa.array(texts, pa.string())], names=[*kept, text_col])
 
     fields = [f"`{c}` {encoded.schema[c].dataType.simpleString()}" for c in kept]

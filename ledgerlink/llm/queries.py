@@ -69,10 +69,10 @@ def token_budget(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of each document's token ids and of the text decoded from them."""
-    tokenizer = _tokenizer("byte_bpe_50k.json")
-    encoded = bpe_automaton.encode_texts(_documents(spark, folder), tokenizer)
-    decoded = bpe_automaton.decode_ids(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), tokenizer)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = bpe_automaton.encode_texts(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), decoded_col="decoded")
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,7 +84,6 @@ class WordCounts(dict):
                 heapq.heappush(heap, (found[0], before, tokens[before], tokens[i]))
         return [t for t in tokens if t >= 0]
 
-
     def _merge_short(self, tokens: list[int]) -> list[int]:
         """The same by looking at every pair in each turn, which is faster for few tokens."""
         ranks = self.ranks

@@ -129,6 +129,8 @@ def test_encoding_matches_the_library_and_decodes_back(docs, nothing, byte_file)
     want = sorted((library.encode(r[1] or "", add_special_tokens=False).ids, r[1] or "") for r in _rows())
     got = bpe_automaton.decode_ids(encoded.withColumn("copy", encoded["ids"]), byte_file, ids_col="copy").collect()
     assert sorted((np.frombuffer(r["ids"], "<u4").tolist(), r["text"]) for r in got) == want
+    at_once = bpe_automaton.encode_texts(docs, byte_file, decoded_col="text").collect()
+    assert sorted((np.frombuffer(r["ids"], "<u4").tolist(), r["text"]) for r in at_once) == want
     assert bpe_automaton.encode_texts(nothing, byte_file).count() == 0
 
 
