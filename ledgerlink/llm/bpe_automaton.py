@@ -30,8 +30,8 @@ from ledgerlink.llm.vocabulary import Vocabulary, special_splitter, word_splitte
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 AHEAD = 6
-TABLE_LIMIT = 50_000
-PIECES_LIMIT = 200_000
+TABLE_LIMIT = 200_000
+PIECES_LIMIT = 300_000
 NEVER = 2**31
 
 #: A space before white space or at the end.
@@ -56,7 +56,11 @@ class MergeAutomaton:
                 self.born[merged] = time
                 self.parts[merged] = (left, right)
         self.tokens = {self.labels[i]: i for i in self.born}
-        self.longest = max(map(len, self.tokens), default=0)
+        #: Length of the longest token by its first three bytes; others have two at most.
+        self.reach: dict[bytes, int] = {}
+        for label in self.tokens:
+            if len(label) > 2:
+                self.reach[label[:3]] = max(len(label), self.reach.get(label[:3], 0))
 
     def _arc(self, state: int, label: int, time: int = NEVER) -> bool:
         """Whether ``label`` leads on from the state that token ``state`` enters.
@@ -94,7 +98,7 @@ class MergeAutomaton:
         way found is entered. Every beginning of a word has one walk, so an end from
         which no arc leads on is never visited again, and the time is linear.
         """
-        tokens, table, longest, size = self.tokens.get, self.table, self.longest, len(word)
+        tokens, table, reach, size = self.tokens.get, self.table, self.reach.get, len(word)
         whole = tokens(word)
         if whole is not None:
             return [whole]
@@ -110,7 +114,7 @@ class MergeAutomaton:
                 at += step[1]
                 continue
             searched = True
-            for stop in range(min(size, at + longest), at, -1):
+            for stop in range(min(size, at + reach(word[at : at + 3], 2)), at, -1):
                 token = tokens(word[at:stop])
                 if token is not None and stop not in dead and (state < 0 or self.follows(state, token)):
                     path.append(token)
