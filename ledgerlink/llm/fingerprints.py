@@ -95,7 +95,7 @@ def with_next(docs: DataFrame, ranges: int, id_col: str, text_col: str) -> DataF
     previous = F.coalesce(*(F.when(F.col("key") == F.lit(k), F.lit(v)) for k, v in before.items()))
     extra = rows.where(F.col("key").isin(list(before))).withColumn("part", previous)
     both = rows.withColumn("extra", F.lit(False)).unionByName(extra.withColumn("extra", F.lit(True)))
-    return both.repartition(ranges, "part").sortWithinPartitions("part", "extra", "key", "text").select("part", "extra", "id", "text")
+    return both.repartitionById(ranges, "part").sortWithinPartitions("part", "extra", "key", "text").select("part", "extra", "id", "text")
 
 
 def fingerprint_edits(docs: DataFrame, ranges: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
