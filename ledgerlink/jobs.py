@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlink.config import DEFAULT_SETTINGS, Settings
 from ledgerlink.plans import (
-    audits, features, graphs, history, invoices, models, reports, sketches, validation, workers,
+    audits, crosschecks, features, graphs, history, invoices, models, payables, reports, sketches, validation, workers,
 )
 from ledgerlink.session import state_folder
 from ledgerlink.sources import Tables
@@ -370,10 +370,7 @@ def portal_invoice_stream_reconcile(spark: SparkSession, source_dir: str, settin
         spark, t.path("portal_invoice"), t.portal_log, t.erp_invoice_history, t.code_lookup,
         table, checkpoint, settings,
     ))
-    return invoice_reconcile.read_reconciled(spark, table).select(
-        "portal_invoice_id", "erp_invoice_number", "mapped_supplier_id", "erp_status_code",
-        "erp_status_label", "is_erp_record_active",
-    )
+    return invoice_reconcile.read_reconciled(spark, table).select(*invoices.RECONCILIATION_COLUMNS)
 
 
 # --- graphs ---------------------------------------------------------------
@@ -417,3 +414,55 @@ def duplicate_invoice_submissions(spark: SparkSession, source_dir: str) -> DataF
 
 def supplier_sync_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.supplier_sync_lag(_t(spark, source_dir).portal_log)
+
+
+# --- payables -------------------------------------------------------------
+
+def unpaid_approved_invoices(
+    spark: SparkSession, source_dir: str, as_of: date | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    t = _t(spark, source_dir)
+    return payables.unpaid_approved_invoices(
+        t.portal_invoice, t.portal_log, t.erp_invoice_history, t.erp_invoice_pending, t.code_lookup, as_of, settings
+    )
+
+
+def payables_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payables.payables_rollforward(_t(spark, source_dir).erp_invoice_history)
+
+
+def duplicate_erp_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return payables.duplicate_erp_bookings(t.erp_invoice_history, t.erp_invoice_pending, t.portal_log)
+
+
+# --- checks across systems ------------------------------------------------
+
+def activity_invoice_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return crosschecks.activity_invoice_reconciliation(t.portal_log, t.portal_invoice, t.erp_invoice_history)
+
+
+def technical_id_match_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return crosschecks.technical_id_match_audit(t.portal_invoice, t.portal_log, t.erp_invoice_history)
+
+
+def freelancer_reconciliation_report(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    t = _t(spark, source_dir)
+    feats = features.profile_features(
+        t.worker_profile, t.business_unit, t.hr_worker, t.internal_record, t.bank_account,
+        t.document_info, t.address, t.code_lookup, settings, ordered=False,
+    )
+    status = reports.with_match_status(t.portal_invoice, t.portal_log, t.erp_invoice_history)
+    return crosschecks.freelancer_reconciliation_report(_master(t, settings), feats, status, _reconciliation(t, settings))
+
+
+def erp_supplier_creation_file(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    t = _t(spark, source_dir)
+    return crosschecks.erp_supplier_creation_file(
+        t.portal_log, t.worker_profile,
+        features.latest_bank_account(t.bank_account, t.internal_record, t.hr_worker, t.code_lookup, settings),
+        features.latest_billing_address(t.address, t.internal_record, t.hr_worker, t.code_lookup, settings),
+        features.compliance_doc_pivot(t.document_info, t.code_lookup, settings),
+    )

@@ -39,20 +39,17 @@ def _history_counts(erp_invoice_history: DataFrame) -> DataFrame:
     )
 
 
-def invoice_match_status(portal_invoice: DataFrame, portal_log: DataFrame, erp_invoice_history: DataFrame) -> DataFrame:
-    """Every portal invoice with its match counts and outcome."""
-    linked = inv.link_suppliers(portal_invoice, inv.supplier_mapping(portal_log)).select(
-        "portal_invoice_id", FID, "erp_invoice_number", "mapped_supplier_id"
-    )
+def with_match_status(portal_invoice: DataFrame, portal_log: DataFrame, erp_invoice_history: DataFrame) -> DataFrame:
+    """Every portal invoice, all columns, with mapped supplier, match counts and outcome."""
     joined = left_join_spread(
-        linked, _history_counts(erp_invoice_history),
+        inv.link_suppliers(portal_invoice, inv.supplier_mapping(portal_log)),
+        _history_counts(erp_invoice_history),
         [("erp_invoice_number", "__number"), ("mapped_supplier_id", "__supplier")],
         "portal_invoice_id",
     )
-    matched = F.coalesce("matched_versions", F.lit(0)).cast("long")
-    active = F.coalesce("active_versions", F.lit(0)).cast("long")
-    out = joined.select("portal_invoice_id", FID, "erp_invoice_number", "mapped_supplier_id",
-                        matched.alias("matched_versions"), active.alias("active_versions"))
+    counted = joined.withColumns({
+        name: F.coalesce(name, F.lit(0)).cast("long") for name in ("matched_versions", "active_versions")
+    })
     status = (
         F.when(F.col("erp_invoice_number").isNull(), "no_number")
         .when(F.col("mapped_supplier_id").isNull(), "no_supplier")
@@ -61,11 +58,17 @@ def invoice_match_status(portal_invoice: DataFrame, portal_log: DataFrame, erp_i
         .when(F.col("active_versions") == 1, "matched")
         .otherwise("multiple_active")
     )
-    return out.select("portal_invoice_id", FID, "mapped_supplier_id", "matched_versions",
-                      "active_versions", status.alias("match_status"))
+    return counted.withColumn("match_status", status).drop("__number", "__supplier")
+
+
+def invoice_match_status(portal_invoice: DataFrame, portal_log: DataFrame, erp_invoice_history: DataFrame) -> DataFrame:
+    """Every portal invoice with its match counts and outcome."""
+    return with_match_status(portal_invoice, portal_log, erp_invoice_history).select(
+        "portal_invoice_id", FID, "mapped_supplier_id", "matched_versions", "active_versions", "match_status"
+    )
 
 
-def _portal_keys(portal_invoice: DataFrame, portal_log: DataFrame) -> DataFrame:
+def portal_keys(portal_invoice: DataFrame, portal_log: DataFrame) -> DataFrame:
     """Distinct (invoice number, mapped supplier) pairs the portal can reach."""
     linked = inv.link_suppliers(portal_invoice, inv.supplier_mapping(portal_log))
     return (
@@ -87,7 +90,7 @@ def erp_only_invoices(erp_invoice_history: DataFrame, portal_invoice: DataFrame,
         )
         .where(F.col("active_versions") >= 1)
     )
-    reached = _portal_keys(portal_invoice, portal_log)
+    reached = portal_keys(portal_invoice, portal_log)
     return groups.join(reached, ["supplier_id", "supplier_invoice_number"], "left_anti").select(
         "supplier_id", "supplier_invoice_number", F.col("active_versions").cast("long"), "last_received_date"
     )
@@ -316,7 +319,7 @@ def supplier_sync_lag(portal_log: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "invoice_match_status", "erp_only_invoices", "supplier_mismatch_invoices",
+    "with_match_status", "portal_keys", "invoice_match_status", "erp_only_invoices", "supplier_mismatch_invoices",
     "invoice_number_normalized_match", "invoice_payment_timing",
     "invoice_totals_by_status_currency", "onboarding_funnel_by_unit",
     "worker_counts_by_geography", "invoiced_without_erp_sync", "profile_completeness",

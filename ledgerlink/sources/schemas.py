@@ -8,7 +8,7 @@ int still yields the declared types.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -180,6 +180,9 @@ ERP_INVOICE_HISTORY = TableSpec(
     unique=True,
 )
 
+# The ledger of invoices in approval or awaiting payment; same columns and rules.
+ERP_INVOICE_PENDING = replace(ERP_INVOICE_HISTORY, name="erp_invoice_pending")
+
 CODE_LOOKUP = TableSpec(
     "code_lookup",
     (("tdesc_name", STR), ("code", STR), ("label", STR)),
@@ -192,6 +195,6 @@ ALL_TABLES: dict[str, TableSpec] = {
     for spec in (
         WORKER_PROFILE, BUSINESS_UNIT, HR_WORKER, HR_APPLICANT, PORTAL_LOG,
         INTERNAL_RECORD, BANK_ACCOUNT, DOCUMENT_INFO, ADDRESS, PORTAL_INVOICE,
-        ERP_INVOICE_HISTORY, CODE_LOOKUP,
+        ERP_INVOICE_HISTORY, ERP_INVOICE_PENDING, CODE_LOOKUP,
     )
 }

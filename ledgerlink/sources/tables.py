@@ -139,6 +139,10 @@ class Tables:
     def erp_invoice_history(self) -> DataFrame:
         return self.get("erp_invoice_history")
 
+    @cached_property
+    def erp_invoice_pending(self) -> DataFrame:
+        return self.get("erp_invoice_pending")
+
     @cached_property
     def code_lookup(self) -> DataFrame:
         return self.get("code_lookup")

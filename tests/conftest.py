@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "worker_profile", "business_unit", "hr_worker", "hr_applicant", "portal_log",
     "internal_record", "bank_account", "document_info", "address", "portal_invoice",
-    "erp_invoice_history", "code_lookup",
+    "erp_invoice_history", "erp_invoice_pending", "code_lookup",
 ]
 
 
