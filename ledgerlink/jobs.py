@@ -403,7 +403,7 @@ def invoice_rejection_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
-    return models.payment_delay_model(t.erp_invoice_history, t.portal_log, t.worker_profile)
+    return models.payment_delay_model(t.erp_invoice_history, t.portal_invoice, t.worker_profile)
 
 
 # --- further checks -------------------------------------------------------

@@ -79,12 +79,14 @@ def supplier_mapping(portal_log: DataFrame) -> DataFrame:
 def link_suppliers(portal_invoice: DataFrame, mapping: DataFrame) -> DataFrame:
     """Every portal invoice column plus the mapped supplier and its sync dates."""
     m = mapping.where(F.col(FID).isNotNull()).select(
-        FID,
+        F.col(FID).alias("__mapped_freelancer"),
         F.col("supplier_id").alias("mapped_supplier_id"),
         F.col("erp_created_date").alias("supplier_sync_date"),
         F.col("erp_updated_date").alias("supplier_last_update"),
     )
-    return portal_invoice.join(m, FID, "left")
+    return left_join_spread(
+        portal_invoice, m, [(FID, "__mapped_freelancer")], "portal_invoice_id"
+    ).drop("__mapped_freelancer")
 
 
 def invoice_supplier_link(portal_invoice: DataFrame, portal_log: DataFrame) -> DataFrame:

@@ -69,3 +69,25 @@ def test_payment_delay_model_beats_mean(spark, sf001, duck_sf001):
         "WHERE active = 1 AND received_date IS NOT NULL AND payment_date IS NULL").fetchone()[0]
     assert len(rows) == open_versions
     assert rows[0]["heldout_mae"] < rows[0]["baseline_mae"]
+
+
+def test_later_facts_do_not_change_features(spark):
+    # Made-up rows: a log row and a profile version that came after the invoice.
+    day, later = datetime(2024, 1, 10), datetime(2024, 3, 1)
+    invoice = dict(portal_invoice_id=1, freelancer_id=1, erp_invoice_number="N1", status_id=1, invoice_date=day, created_date=day)
+    booked = dict(history_id=1, invoice_id=1, version_no=1, supplier_id=7, supplier_invoice_number="N1", status_code="40", active=1)
+    logs = [dict(log_id=i, log_type=kind, freelancer_id=1, ingested_at=day - timedelta(days=i), erp_supplier_id=supplier)
+            for i, kind, supplier in ((1, "erp_supplier", 7), (2, "document", None), (2, "document", None))]
+    late = [dict(log_id=9, log_type="document", freelancer_id=1, ingested_at=later)]
+    first = [dict(system_key=1, freelancer_id=1, active_start_time=day - timedelta(days=90), business_unit="A", agreement_type="X")]
+    second = [dict(system_key=2, freelancer_id=1, active_start_time=later, business_unit="B", agreement_type="Y")]
+
+    def features(more_logs, more_profiles):
+        return models.rejection_training_rows(
+            _frame(spark, "portal_invoice", [invoice]), _frame(spark, "portal_log", logs + more_logs),
+            _frame(spark, "erp_invoice_history", [booked]), _frame(spark, "worker_profile", first + more_profiles),
+        ).collect()
+
+    (row,) = features([], [])
+    assert (row.supplier_ids, row.documents, row.log_rows, row.unit) == (1, 1, 2, "A")
+    assert features(late, second) == [row]
