@@ -3,7 +3,8 @@
 A template is aligned with a stretch of text by the words that occur exactly once in
 both: the longest run of them that stands in the same order in both is fixed, and each
 gap between two fixed words is aligned in the same way, as further words are unique
-there. The share of a template's words that end up aligned is its coverage.
+there. The share of a template's words that end up aligned is its coverage. The words
+that name the license must be among them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import regex
@@ -20,7 +22,9 @@ from pyspark.sql import functions as F
 from ledgerlink.llm.license_templates import TEMPLATES
 
 #: Words for matching: letters and digits, so punctuation and layout don't matter.
-TOKEN = r"[\p{L}\p{N}]+"
+TOKEN = regex.compile(r"[vV](?=\p{N})|[\p{L}\p{N}]+")
+#: Left out, so that "version 2", "v2" and "2" are the same.
+VERSION = ("v", "version")
 COVERAGE = 0.8
 
 Pairs = list[tuple[int, int]]
@@ -67,42 +71,133 @@ def align(template: list[str], text: list[str]) -> Pairs:
     return sorted(found)
 
 
+def _close_up(pairs: Pairs, template: list[str], text: list[str]) -> Pairs:
+    """``pairs`` with each word next to its neighbour where the text has it there too."""
+    pairs = list(pairs)
+    for n in range(len(pairs) - 2, -1, -1):
+        (i, _), (k, after) = pairs[n], pairs[n + 1]
+        if i + 1 == k and text[after - 1] == template[i]:
+            pairs[n] = (i, after - 1)
+    for n in range(1, len(pairs)):
+        (k, before), (i, _) = pairs[n - 1], pairs[n]
+        if k + 1 == i and text[before + 1] == template[i]:
+            pairs[n] = (i, before + 1)
+    return pairs
+
+
+class Template(NamedTuple):
+    license: str
+    words: list[str]
+    marks: list[range]  # places of the marked words, a range for each pair of braces
+
+
+def _words(text: str) -> tuple[list[regex.Match], list[str]]:
+    tokens, words = [], []
+    for token in TOKEN.finditer(text):
+        word = token[0].lower()
+        if word not in VERSION:
+            tokens.append(token)
+            words.append(word)
+    return tokens, words
+
+
+def read_templates(templates: dict[str, list[str]]) -> list[Template]:
+    """The templates as words, with the places of those in braces."""
+    read = []
+    for name, texts in templates.items():
+        for text in texts:
+            words: list[str] = []
+            marks = []
+            for n, part in enumerate(regex.split("[{}]", text)):
+                start = len(words)
+                words += _words(part)[1]
+                if n % 2:
+                    marks.append(range(start, len(words)))
+            read.append(Template(name, words, marks))
+    return read
+
+
+def needed_words(templates: list[Template], coverage: float) -> list[set[str]]:
+    """For each template, words of which every notice aligns at least one.
+
+    Marked words are always aligned, so the first of them that is no number is enough.
+    Without marks, a notice can't lack more than ``1 - coverage`` of the template's words.
+    So words that together stand for more than that are enough; words that other
+    templates need too are taken first, then long ones.
+    """
+    needed = []
+    known: set[str] = set()
+    shared = Counter(w for t in templates for w in set(t.words))
+    for template in templates:
+        marked = [template.words[i] for mark in template.marks for i in mark]
+        if marked:
+            chosen = {next((w for w in marked if not w.isdigit()), marked[0])}
+        else:
+            chosen = set()
+            counts = Counter(template.words)
+            missing = len(template.words) * (1 - coverage) + 1e-9
+            ranked = sorted(counts, key=lambda w: (w not in known, len(w) < 3, -len(w), -shared[w], w))
+            while missing >= 0:
+                word = ranked.pop(0)
+                chosen.add(word)
+                missing -= counts[word]
+        known |= chosen
+        needed.append(chosen)
+    return needed
+
+
 class Scanner:
     """Searches texts for templates; built once per task."""
 
     def __init__(self, templates: dict[str, list[str]], coverage: float):
         self.coverage = coverage
-        self.words = regex.compile(TOKEN)
-        self.templates = [(name, self.words.findall(t.lower())) for name, texts in templates.items() for t in texts]
-        self.seeds: dict[tuple[str, str], list[tuple[int, int]]] = {}
-        for k, (_, words) in enumerate(self.templates):
-            for i, pair in enumerate(zip(words, words[1:])):
-                self.seeds.setdefault(pair, []).append((k, i))
+        self.templates = read_templates(templates)
+        self.vocabulary = [set(t.words) for t in self.templates]
+        self.seeds: dict[str, list[tuple[int, int]]] = {}
+        for k, needed in enumerate(needed_words(self.templates, coverage)):
+            for i, word in enumerate(self.templates[k].words):
+                if word in needed:
+                    self.seeds.setdefault(word, []).append((k, i))
+
+    def _align(self, k: int, words: list[str], start: int) -> Pairs:
+        """Template ``k`` aligned with the words around ``start``; empty if too few can be."""
+        template = self.templates[k].words
+        slack = 1 + len(template) // 5
+        first = max(0, start - slack)
+        window = words[first : start + len(template) + slack]
+        least = self.coverage * len(template)
+        if len(template) - len(self.vocabulary[k].difference(window)) < least:
+            return []
+        pairs = align(template, window)
+        return [(i, first + j) for i, j in _close_up(pairs, template, window)] if len(pairs) >= least else []
+
+    def _named(self, k: int, pairs: Pairs) -> bool:
+        """Whether the marked words are aligned, those of a mark next to each other."""
+        places = dict(pairs)
+        return all(
+            mark[0] in places and all(places.get(i) == places[mark[0]] + i - mark[0] for i in mark)
+            for mark in self.templates[k].marks
+        )
 
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
         """``license, coverage, first character, end`` of the notices, which don't overlap.
 
-        Two neighbouring words of a template are enough to try it there: a stretch that
-        holds at least four fifths of a template's words in order holds such a pair. Of
-        overlapping notices, the one with more aligned words stays, then the better
-        covered, the earlier and the first by name.
+        A template is tried wherever one of its needed words stands. Of overlapping
+        notices, the one with more aligned words stays, then the better covered, the
+        earlier and the first by name.
         """
-        tokens = list(self.words.finditer(text))
-        words = [m[0].lower() for m in tokens]
+        tokens, words = _words(text)
         tried: dict[int, int] = {}
         hits = []
-        for at, pair in enumerate(zip(words, words[1:])):
-            for k, i in self.seeds.get(pair, ()):
-                name, template = self.templates[k]
-                start = at - i
-                if start < tried.get(k, -1):
+        for at, word in enumerate(words):
+            for k, i in self.seeds.get(word, ()):
+                if at < tried.get(k, 0):
                     continue  # inside a notice that is already found
-                slack = 1 + len(template) // 5
-                first = max(0, start - slack)
-                pairs = align(template, words[first : start + len(template) + slack])
-                if len(pairs) >= self.coverage * len(template):
-                    begin, end = first + pairs[0][1], first + pairs[-1][1] + 1
+                pairs = self._align(k, words, at - i)
+                if pairs and self._named(k, pairs):
+                    begin, end = pairs[0][1], pairs[-1][1] + 1
                     tried[k] = end
+                    name, template, _ = self.templates[k]
                     hits.append((-len(pairs), -len(pairs) / len(template), begin, name, end))
         taken: list[tuple[str, float, int, int]] = []
         used: set[int] = set()
@@ -113,27 +208,6 @@ class Scanner:
         return sorted(taken, key=lambda x: x[2])
 
 
-def needed_words(templates: dict[str, list[str]], coverage: float) -> list[str]:
-    """Words of which every covered text holds at least one.
-
-    A text that lacks more than ``1 - coverage`` of a template's words doesn't cover it.
-    So from each template, words that together stand for more than that are enough;
-    words that other templates need too are taken first, then long ones.
-    """
-    needed: set[str] = set()
-    shared = Counter(w for texts in templates.values() for t in texts for w in set(regex.findall(TOKEN, t.lower())))
-    for texts in templates.values():
-        for text in texts:
-            counts = Counter(regex.findall(TOKEN, text.lower()))
-            missing = sum(counts.values()) * (1 - coverage) + 1e-9
-            ranked = sorted(counts, key=lambda w: (w not in needed, len(w) < 3, -len(w), -shared[w], w))
-            while missing >= 0:
-                word = ranked.pop(0)
-                needed.add(word)
-                missing -= counts[word]
-    return sorted(needed)
-
-
 def scan_licenses(
     docs: DataFrame,
     templates: dict[str, list[str]] = TEMPLATES,
@@ -144,11 +218,11 @@ def scan_licenses(
     """One row per license notice: ``id_col, license, coverage, start, end, notice``.
 
     ``start`` and ``end`` are places in the text, in characters, and ``notice`` is what
-    stands there. Whole texts are searched and every notice is returned. Texts without
+    stands there. Braces in a template mark words that must be aligned. Whole texts are searched and every notice is returned. Texts without
     any word that a notice needs are filtered out by Spark before Python sees them. Null
     and empty texts have no notices; rows with null or repeated ids are scanned alike.
     """
-    words = "|".join(needed_words(templates, coverage))
+    words = "|".join(sorted(set().union(*needed_words(read_templates(templates), coverage))))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(templates, coverage)
@@ -169,6 +243,6 @@ def scan_licenses(
     id_type = docs.schema[id_col].dataType.simpleString()
     return (
         docs.select(F.col(id_col), F.col(text_col))
-        .where(F.col(text_col).rlike(f"(?iU)\\b({words})\\b"))
+        .where(F.col(text_col).rlike(rf"(?iU)(?<![\p{{L}}\p{{N}}])({words})(?![\p{{L}}\p{{N}}])"))
         .mapInArrow(scan, f"`{id_col}` {id_type}, license string, coverage double, start long, end long, notice string")
     )

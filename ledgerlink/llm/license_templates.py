@@ -1,11 +1,14 @@
 """License notices as projects publish them, by SPDX identifier.
 
 Short notices name a license; the longer ones are its usual grant or file header.
+Braces mark the words that tell which license and version it is: without them, next to
+each other as they stand here, a text is no notice of that license. Grants that name no
+license have no marks.
 """
 
 TEMPLATES: dict[str, list[str]] = {
     "MIT": [
-        "Released under the MIT License.",
+        "Released under the {MIT} License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
         "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
@@ -14,26 +17,27 @@ TEMPLATES: dict[str, list[str]] = {
         "or substantial portions of the Software.",
     ],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "Licensed under the {Apache License, Version 2}.0.",
+        "Licensed under the {Apache License, Version 2}.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "This work is licensed under the {GNU General Public License, version 3}.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General "
+        "Public License} as published by the Free Software Foundation, either {version 3 of the License}, or (at your "
         "option) any later version.",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "GPL-2.0": ["This work is licensed under the {GNU General Public License, version 2}."],
+    "LGPL-3.0": ["This work is licensed under the {GNU Lesser General Public License, version 3}."],
+    "AGPL-3.0": ["This work is licensed under the {GNU Affero General Public License, version 3}."],
     "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2}.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ],
     "BSD-3-Clause": [
-        "Released under the BSD 3-Clause License.",
+        "Released under the {BSD 3-Clause} License.",
+        "Released under the {3-Clause BSD} License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met:",
     ],
@@ -41,9 +45,9 @@ TEMPLATES: dict[str, list[str]] = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC0-1.0": ["Released under CC0 1.0 Universal."],
-    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC-BY-4.0": ["Licensed under {CC BY 4}.0.", "This work is licensed under a {Creative Commons Attribution 4}.0 International License."],
+    "CC-BY-SA-4.0": ["Licensed under {CC BY-SA 4}.0."],
+    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4}.0."],
+    "CC0-1.0": ["Released under {CC0} 1.0 Universal."],
+    "Unlicense": ["This is free and {unencumbered} software released into the public domain."],
 }

@@ -227,6 +227,24 @@ def test_license_notices(spark, docs, nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def _licenses(text: str) -> list[str]:
+    return [name for name, *_ in license_scan.Scanner(license_scan.TEMPLATES, license_scan.COVERAGE).find(text)]
+
+
+@pytest.mark.parametrize("text, licenses", [
+    ("Released under the BSD License.", []),
+    ("released under the Apache License", []),
+    ("It was released under the license.", []),
+    ("Licensed under the Apache License, Version 1.1, 2 files.", []),
+    ("Released under an _MIT_ License.", ["MIT"]),
+    ("Licensed under the Apache License v2.0", ["Apache-2.0"]),
+    ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+    ("Released under the 3-Clause BSD License", ["BSD-3-Clause"]),
+])
+def test_notice_needs_the_name_of_its_license(text, licenses):
+    assert _licenses(text) == licenses
+
+
 def test_pipeline_stages_keep_columns(spark, docs, tmp_path):
     spark.createDataFrame([(i * 3, i % 2) for i in range(30)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     kept = docs
