@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from ledgerlink.llm.license_templates import TEMPLATES
 
 #: Words for matching: letters and digits, so punctuation and layout don't matter.
-TOKEN = regex.compile(r"[vV](?=\p{N})|[\p{L}\p{N}]+")
-#: Left out, so that "version 2", "v2" and "2" are the same.
-VERSION = ("v", "version")
+#: "Version" before a number is no word of its own: "version 2", "v. 2", "v2" and "2" are the same.
+TOKEN = regex.compile(r"(?i:version|v\.?)[\s#*/:-]*(?=\p{N})|([\p{L}\p{N}]+)")
 COVERAGE = 0.8
 
 Pairs = list[tuple[int, int]]
@@ -92,13 +91,8 @@ class Template(NamedTuple):
 
 
 def _words(text: str) -> tuple[list[regex.Match], list[str]]:
-    tokens, words = [], []
-    for token in TOKEN.finditer(text):
-        word = token[0].lower()
-        if word not in VERSION:
-            tokens.append(token)
-            words.append(word)
-    return tokens, words
+    tokens = [m for m in TOKEN.finditer(text) if m[1]]
+    return tokens, [m[1].lower() for m in tokens]
 
 
 def read_templates(templates: dict[str, list[str]]) -> list[Template]:
@@ -182,7 +176,8 @@ class Scanner:
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
         """``license, coverage, first character, end`` of the notices, which don't overlap.
 
-        A template is tried wherever one of its needed words stands. Of overlapping
+        A template is tried wherever one of its needed words stands, and where it fits
+        once more at the start that most of its words agree on. Of overlapping
         notices, the one with more aligned words stays, then the better covered, the
         earlier and the first by name.
         """
@@ -194,6 +189,9 @@ class Scanner:
                 if at < tried.get(k, 0):
                     continue  # inside a notice that is already found
                 pairs = self._align(k, words, at - i)
+                if pairs:  # a word before the notice may have placed it too early
+                    starts = sorted(place - n for n, place in pairs)
+                    pairs = max(self._align(k, words, starts[len(starts) // 2]), pairs, key=len)
                 if pairs and self._named(k, pairs):
                     begin, end = pairs[0][1], pairs[-1][1] + 1
                     tried[k] = end

@@ -253,3 +253,16 @@ def test_pipeline_stages_keep_columns(spark, docs, tmp_path):
         assert kept.columns == docs.columns and 0 < kept.count(), name
     assert corpus_pipeline.STAGES[0][1](spark, docs, str(tmp_path)).columns == docs.columns
     assert "ids" in corpus_pipeline.STAGES[4][1](spark, kept, str(tmp_path)).columns
+
+
+@pytest.mark.parametrize("before", ["All of it is in the project.", "See the associated documentation.", "Read the documentation files."])
+def test_notice_is_whole_after_words_it_shares(before):
+    grant = license_scan.TEMPLATES["MIT"][-1]
+    scanner = license_scan.Scanner(license_scan.TEMPLATES, license_scan.COVERAGE)
+    text = f"{_story(5, 40)} {before} {grant} And more."
+    [(name, coverage, start, end)] = scanner.find(text)
+    assert (name, coverage, text[start:end]) == ("MIT", 1.0, grant.rstrip("."))
+
+
+def test_version_is_kept_after_words_a_notice_shares():
+    assert _licenses("Cite this work as X. This work is licensed under the GNU General Public License, version 3.") == ["GPL-3.0"]
