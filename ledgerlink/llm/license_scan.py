@@ -4,7 +4,7 @@ A template is aligned with a stretch of text by the words that occur exactly onc
 both: the longest run of them that stands in the same order in both is fixed, and each
 gap between two fixed words is aligned in the same way, as further words are unique
 there. The share of a template's words that end up aligned is its coverage. The words
-that name the license must be among them.
+that name the license must be among them. Lines with an SPDX identifier are read as they are.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from ledgerlink.llm.license_templates import TEMPLATES
 #: "Version" before a number is no word of its own: "version 2", "v. 2", "v2" and "2" are the same.
 TOKEN = regex.compile(r"(?i:version|v\.?)[\s#*/:-]*(?=\p{N})|([\p{L}\p{N}]+)")
 COVERAGE = 0.8
+_ID = r"(?P<id>(?!(?:NONE|NOASSERTION)\b)[A-Za-z0-9]++(?:[.:-]+[A-Za-z0-9]++)*+\+?)(?:[ \t)]+WITH[ \t]+[\w.-]+)?"
+#: An SPDX line with every license of its expression; what follows WITH is an exception, no license.
+SPDX = regex.compile(rf"(?i:SPDX-License-Identifier):[ \t(]*{_ID}(?:[ \t)]+(?:AND|OR)[ \t(]+{_ID})*")
 
 Pairs = list[tuple[int, int]]
 
@@ -146,6 +149,7 @@ class Scanner:
     def __init__(self, templates: dict[str, list[str]], coverage: float):
         self.coverage = coverage
         self.templates = read_templates(templates)
+        self.names = {name.lower(): name for name in templates}
         self.vocabulary = [set(t.words) for t in self.templates]
         self.seeds: dict[str, list[tuple[int, int]]] = {}
         for k, needed in enumerate(needed_words(self.templates, coverage)):
@@ -173,13 +177,21 @@ class Scanner:
             for mark in self.templates[k].marks
         )
 
+    def _declared(self, line: regex.Match) -> list[tuple[str, float, int, int]]:
+        """The licenses of an SPDX line; the first notice begins with the line, others with their identifier."""
+        found = []
+        for start, end in line.spans("id"):
+            name = regex.sub(r"(?i)(-only|-or-later|\+)$", "", line.string[start:end])
+            found.append((self.names.get(name.lower(), name), 1.0, start if found else line.start(), end))
+        return found
+
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
         """``license, coverage, first character, end`` of the notices, which don't overlap.
 
         A template is tried wherever one of its needed words stands, and where it fits
         once more at the start that most of its words agree on. Of overlapping
         notices, the one with more aligned words stays, then the better covered, the
-        earlier and the first by name.
+        earlier and the first by name. SPDX lines always stay.
         """
         tokens, words = _words(text)
         tried: dict[int, int] = {}
@@ -199,6 +211,10 @@ class Scanner:
                     hits.append((-len(pairs), -len(pairs) / len(template), begin, name, end))
         taken: list[tuple[str, float, int, int]] = []
         used: set[int] = set()
+        for line in SPDX.finditer(text):
+            taken += self._declared(line)
+            first, last = (bisect_left(tokens, place, key=lambda t: t.start()) for place in line.span())
+            used.update(range(first, last))
         for _, coverage, begin, name, end in sorted(hits):
             if used.isdisjoint(range(begin, end)):
                 used.update(range(begin, end))
@@ -220,7 +236,7 @@ def scan_licenses(
     any word that a notice needs are filtered out by Spark before Python sees them. Null
     and empty texts have no notices; rows with null or repeated ids are scanned alike.
     """
-    words = "|".join(sorted(set().union(*needed_words(read_templates(templates), coverage))))
+    words = "|".join(sorted({"spdx"}.union(*needed_words(read_templates(templates), coverage))))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(templates, coverage)

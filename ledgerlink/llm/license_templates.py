@@ -6,6 +6,43 @@ each other as they stand here, a text is no notice of that license. Grants that
 license have no marks.
 """
 
+
+def _gnu(name: str, version: str, kind: str = "program") -> list[str]:
+    """Notices of a GNU license: by name, and the file header with and without later versions."""
+    grant = f"This {kind} is free software: you can redistribute it and/or modify it under the terms of the"
+    return [
+        f"Licensed under the {{{name}, version {version}}}.",
+        f"This work is licensed under the {{{name}, version {version}}}.",
+        f"{grant} {{{name}}} as published by the Free Software Foundation, either {{version {version} of the License}}, "
+        "or (at your option) any later version.",
+        f"{grant} {{{name}, version {version}}}, as published by the Free Software Foundation.",
+    ]
+
+
+def _creative_commons(short: str, name: str) -> list[str]:
+    return [
+        f"Licensed under {{CC {short} 4}}.0.",
+        f"Available under the {{Creative Commons {name} 4}}.0 License.",
+        f"This work is licensed under a {{Creative Commons {name} 4}}.0 International License.",
+    ]
+
+
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+_BSD_ADVERTISING = (
+    "All {advertising materials} mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the organization."
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to {endorse or promote} "
+    "products derived from this software without specific prior written permission."
+)
+
 TEMPLATES: dict[str, list[str]] = {
     "MIT": [
         "Released under the {MIT} License.",
@@ -22,32 +59,49 @@ TEMPLATES: dict[str, list[str]] = {
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the {GNU General Public License, version 3}.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General "
-        "Public License} as published by the Free Software Foundation, either {version 3 of the License}, or (at your "
-        "option) any later version.",
+    "GPL-1.0": [
+        "Licensed under the {GNU General Public License, version 1}.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the {GNU General "
+        "Public License} as published by the Free Software Foundation; {either version 1}, or (at your option) any "
+        "later version.",
     ],
-    "GPL-2.0": ["This work is licensed under the {GNU General Public License, version 2}."],
-    "LGPL-3.0": ["This work is licensed under the {GNU Lesser General Public License, version 3}."],
-    "AGPL-3.0": ["This work is licensed under the {GNU Affero General Public License, version 3}."],
+    "GPL-2.0": _gnu("GNU General Public License", "2"),
+    "GPL-3.0": _gnu("GNU General Public License", "3"),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2", "library"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
+    "AGPL-1.0": [
+        "Licensed under the {Affero General Public License, version 1}.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the {Affero General "
+        "Public License} as published by Affero, Inc.; either {version 1 of the License}, or (at your option) any later "
+        "version.",
+    ],
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2}.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ],
+    "BSD-2-Clause": ["Released under the {BSD 2-Clause} License.", "Released under the {2-Clause BSD} License.", _BSD],
     "BSD-3-Clause": [
         "Released under the {BSD 3-Clause} License.",
         "Released under the {3-Clause BSD} License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met:",
+        f"{_BSD} {_BSD_NAMES}",
+    ],
+    "BSD-4-Clause": [
+        "Released under the {BSD 4-Clause} License.",
+        "Released under the {4-Clause BSD} License.",
+        f"{_BSD} {_BSD_ADVERTISING} {_BSD_NAMES}",
     ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ],
-    "CC-BY-4.0": ["Licensed under {CC BY 4}.0.", "This work is licensed under a {Creative Commons Attribution 4}.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under {CC BY-SA 4}.0."],
-    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4}.0."],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "CC0-1.0": ["Released under {CC0} 1.0 Universal."],
     "Unlicense": ["This is free and {unencumbered} software released into the public domain."],
 }

@@ -266,3 +266,45 @@ def test_notice_is_whole_after_words_it_shares(before):
 
 def test_version_is_kept_after_words_a_notice_shares():
     assert _licenses("Cite this work as X. This work is licensed under the GNU General Public License, version 3.") == ["GPL-3.0"]
+
+
+def test_each_template_is_reported_as_its_own_license():
+    for name, texts in license_scan.TEMPLATES.items():
+        for text in texts:
+            assert _licenses(re.sub("[{}]", "", text)) == [name], text
+
+
+GNU_HEADER = (
+    "This {} is free software; you can redistribute it and/or\n * modify it under the terms of the {} General Public\n"
+    " * License as published by the Free Software Foundation; either\n * version {} of the License, or (at your option) any later version."
+)
+BSD_CLAUSES = [
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:\n1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution.\n",
+    "3. The name of the author may not be used to endorse or promote products derived from this software without specific "
+    "prior written permission.\n",
+    "THIS SOFTWARE IS PROVIDED BY THE AUTHOR ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.",
+]
+
+
+@pytest.mark.parametrize("text, licenses", [
+    (GNU_HEADER.format("program", "GNU", "2"), ["GPL-2.0"]),
+    (GNU_HEADER.format("program", "GNU", "3"), ["GPL-3.0"]),
+    (GNU_HEADER.format("library", "GNU Lesser", "2.1"), ["LGPL-2.1"]),
+    (GNU_HEADER.format("library", "GNU Lesser", "3"), ["LGPL-3.0"]),
+    (GNU_HEADER.format("program", "GNU Affero", "3"), ["AGPL-3.0"]),
+    (BSD_CLAUSES[0] + BSD_CLAUSES[2], ["BSD-2-Clause"]),
+    ("".join(BSD_CLAUSES), ["BSD-3-Clause"]),
+    ("Released under the BSD 2-Clause License", ["BSD-2-Clause"]),
+    ("This is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("This is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License.", ["CC-BY-NC-4.0"]),
+    ("// SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0\n", ["GPL-2.0"]),
+    ("# SPDX-License-Identifier: (mit OR Apache-2.0) AND Zlib.", ["MIT", "Apache-2.0", "Zlib"]),
+    ("SPDX-License-Identifier: Apache-2.0\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"] * 2),
+    ("SPDX-License-Identifier: NONE", []),
+])
+def test_notices_that_are_easily_confused(text, licenses):
+    assert _licenses(text) == licenses
