@@ -23,9 +23,8 @@ def slot_rows(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: st
     """``id, size, text_crc32, slot`` per document; size is its UTF-8 bytes plus one.
 
     The slot follows from the text, so equal texts share a slot and hence a shard. A text
-    whose copies alone fill nine tenths of a shard or more is dealt over all slots by id
-    instead; there can be no more such texts than shards and a few. A null text counts
-    as empty.
+    whose copies alone exceed a whole shard is dealt over all slots by id instead; there
+    are always fewer such texts than shards. A null text counts as empty.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = cut(docs.select(
@@ -37,7 +36,7 @@ def slot_rows(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: st
     total = rows.agg(F.sum("size")).first()[0] or 0
     heavy = (
         rows.groupBy("content").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
-        .where((F.col("rows") > 1) & (F.col("bytes") * shards * 10 >= 9 * total))
+        .where((F.col("rows") > 1) & (F.col("bytes") * shards > total))
         .select("content", F.lit(True).alias("heavy"))
     )
     key = F.when(F.col("heavy"), F.xxhash64("content", "id")).otherwise(F.col("content"))

@@ -189,6 +189,14 @@ def test_shards_are_even_and_rebalancing_moves_little(spark, docs, nothing, tmp_
     assert sharding.place(sharding.slot_rows(nothing, 4), placed).count() == 0
 
 
+@pytest.mark.parametrize("copies, together", [(95, True), (105, False)])
+def test_equal_texts_are_split_only_if_they_exceed_a_shard(spark, copies, together):
+    texts = ["x" * 99] * copies + [f"{i:099d}" for i in range(200 - copies)]
+    rows = sharding.slot_rows(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2)
+    slots = {r["slot"] for r in rows.where("id < " + str(copies)).collect()}
+    assert (len(slots) == 1) == together
+
+
 def test_mix_meets_targets(spark, docs, nothing):
     rows = [(i, "w " * (5 + i * 7 % 90), f"s{min(i % 9, 4)}") for i in range(1800)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
