@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlink.llm import bpe_automaton, exact_dedup, fingerprints, license_scan, mixing, near_dedup, quality, sharding, substring_dedup, token_counts, vocabulary
+from ledgerlink.session import state_folder
 
 SHARDS = 16
 
@@ -37,9 +38,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in one of 16 shards of nearly equal size."""
+    """Each document's place in one of 16 shards of nearly equal size.
+
+    The map from slots to shards is kept for each folder, so when its documents have
+    grown, few of them change shard.
+    """
     rows = sharding.slot_rows(_documents(spark, folder), SHARDS)
-    placed = sharding.assign(sharding.slot_sizes(rows), SHARDS)
+    placed = sharding.keep_map(spark, sharding.slot_sizes(rows), SHARDS, state_folder(spark, "balanced_shards", folder))
     return sharding.place(rows, placed).select(
         F.col("id").alias("doc_id"),
         "size",

@@ -118,10 +118,23 @@ def load_map(spark: SparkSession, path: str, version: int | None = None) -> tupl
         return None
     saved = spark.read.schema(MAP_SCHEMA).parquet(path)
     version = version or saved.agg(F.max("version")).first()[0]
-    rows = saved.where(F.col("version") == version).orderBy("slot").collect()
+    # runs that saved the same version at once left several shards for a slot; all readers take the same one
+    rows = saved.where(F.col("version") == version).groupBy("slot").agg(F.min("shard").alias("shard")).orderBy("slot").collect()
     return (version, [r["shard"] for r in rows]) if rows else None
 
 
+def keep_map(spark: SparkSession, sizes: dict[int, int], shards: int, path: str) -> list[int]:
+    """The map saved at ``path``, edited for ``sizes``; saved as a new version if it changed.
+
+    The first run saves a new assignment. Without new data nothing moves.
+    """
+    saved = load_map(spark, path)
+    placed = rebalance(saved[1] if saved else assign(sizes, shards), sizes, shards)
+    if saved and placed == saved[1]:
+        return placed
+    return load_map(spark, path, save_map(spark, placed, path))[1]
+
+
 def place(rows: DataFrame, placed: list[int], units: int = 256) -> DataFrame:
     """``rows`` with their ``shard`` and ``position``: 0, 1, 2 ... within each shard.
 

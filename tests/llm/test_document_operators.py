@@ -11,9 +11,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerlink.llm import (
-    bpe_automaton, exact_dedup, fingerprints, license_scan, mixing, near_dedup, quality, sharding, substring_dedup,
-    token_counts, vocabulary,
+    bpe_automaton, exact_dedup, fingerprints, license_scan, mixing, near_dedup, quality, queries, sharding,
+    substring_dedup, token_counts, vocabulary,
 )
+from ledgerlink.session import state_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size string, hash int"  # two columns clash with inner names
@@ -197,6 +198,21 @@ def test_equal_texts_are_split_only_if_they_exceed_a_shard(spark, copies, togeth
     assert (len(slots) == 1) == together
 
 
+def test_documents_keep_their_shard_when_the_folder_grows(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def grow(first, last):
+        rows = [(i, f"{i} " * (20 + i % 50)) for i in range(first, last)]
+        spark.createDataFrame(rows, "doc_id long, text string").write.mode("append").parquet(f"{folder}/documents.parquet")
+        return {r["doc_id"]: r["shard"] for r in queries.balanced_shards(spark, folder).collect()}
+
+    before = grow(0, 5000)
+    assert grow(0, 0) == before
+    after = grow(5000, 5500)
+    assert len(after) == 5500 and sum(after[i] != shard for i, shard in before.items()) < 500
+    assert sharding.load_map(spark, state_folder(spark, "balanced_shards", folder))[0] == 2
+
+
 def test_mix_meets_targets(spark, docs, nothing):
     rows = [(i, "w " * (5 + i * 7 % 90), f"s{min(i % 9, 4)}") for i in range(1800)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
