@@ -6,12 +6,16 @@ Each function takes the session and the folder and returns one row per document.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlink.llm import bpe_automaton, exact_dedup, fingerprints, license_scan, mixing, near_dedup, quality, sharding, substring_dedup, token_counts, vocabulary
-from ledgerlink.session import state_folder
+from ledgerlink.llm import (
+    bpe_automaton, collocations, exact_dedup, fingerprints, license_scan, merkle, mixing, near_dedup, quality, sharding,
+    substring_dedup, token_counts, token_files, vocabulary,
+)
+from ledgerlink.session import checkpoint_root, state_folder
 
 SHARDS = 16
 
@@ -114,3 +118,36 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = substring_dedup.remove_repeats(_documents(spark, folder), parts)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def collocation_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most strikingly."""
+    return collocations.find_collocations(_documents(spark, folder), least=10, share=50, top=2000)
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of each document's ids, read back from the files written for it."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/token-ids-{uuid.uuid4().hex}"
+    token_files.write_ids(_documents(spark, folder), _tokenizer("word_bpe_49k.json"), path, end_id=2)
+    return token_files.with_checksum(token_files.read_ids(spark, path).select("doc_id", "start", "n_tokens", "ids"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the Merkle tree of its folder, checked against a changed text.
+
+    Half of the documents are checked as if their line feeds had been lost; ``verified``
+    says whether the document still leads to the root.
+    """
+    docs = _documents(spark, folder)
+
+    def leaf(text: Column) -> Column:
+        return merkle.row_hash(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+
+    lost = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    found = F.when(lost, leaf(F.replace("text", F.lit("\n"), F.lit("")))).otherwise(leaf(F.col("text")))
+    manifest = merkle.build(docs, leaf(F.col("text")), "source", "doc_id", fanout=3, keep={"found": found})
+    folded = merkle.fold(F.col("path"), F.col("found"))
+    return manifest.rows.select(
+        "doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"),
+        F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"), folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
