@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,10 +30,10 @@ _INSIDE = ~_BREAK
 _INSIDE[list(b" \t")] = False
 
 
-def window_counts(text: str) -> Iterator[tuple[pa.Array, pa.Array, pa.Array, np.ndarray]]:
-    """The distinct windows of a text: first, second and third words, and their counts.
+def window_counts(text: str) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The distinct windows of a text, three words joined by spaces, and their counts.
 
-    The second and third word are null where the piece of text ends before them.
+    Windows at the end of a piece of text are padded with nothing and so have fewer words.
     """
     data = _LOWER[np.frombuffer(text.encode("utf-8"), dtype=np.uint8)]
     inside = np.zeros(len(data) + 2, dtype=bool)
@@ -60,15 +61,15 @@ def window_counts(text: str) -> Iterator[tuple[pa.Array, pa.Array, pa.Array, np.
         for shift in (42, 21, 0):
             word = (windows >> shift) & (2**21 - 1)
             columns.append(words.dictionary.take(pa.array(word - 1, mask=word == 0)))
-        yield (*columns, counts)
+        yield pc.binary_join_element_wise(*columns, " ", null_handling="skip"), counts
 
 
 def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(lang: str, texts: list[str]) -> Iterator[pa.RecordBatch]:
-        for first, second, third, counts in window_counts("\n".join(texts)):
+        for windows, counts in window_counts("\n".join(texts)):
             yield pa.RecordBatch.from_arrays(
-                [pa.repeat(pa.scalar(lang, pa.string()), len(counts)), first, second, third, pa.array(counts, pa.int64())],
-                names=["lang", "first", "second", "third", "n"],
+                [pa.repeat(pa.scalar(lang, pa.string()), len(counts)), windows, pa.array(counts, pa.int64())],
+                names=["lang", "phrase", "n"],
             )
 
     waiting: dict[str, list[str]] = {}
@@ -92,20 +93,21 @@ def phrase_counts(docs: DataFrame, least: int = 10, lang_col: str = "lang", text
     """
     langs = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
     windows = docs.select(langs.alias("lang"), F.col(text_col).alias("text")).mapInArrow(
-        _count_windows, "lang string, first string, second string, third string, n long"
+        _count_windows, "lang string, phrase string, n long"
     )
-    longest = windows.groupBy("lang", "first", "second", "third").agg(F.sum("n").alias("n"))
-    shorter = longest.rollup("lang", "first", "second").agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
-    level = F.col("level")
+    longest = windows.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    one, two = (F.substring_index("phrase", " ", size) for size in (1, 2))
+    shorter = longest.select("lang", one.alias("one"), two.alias("two"), "n").rollup("lang", "one", "two").agg(
+        F.sum("n").alias("n"), F.grouping_id().alias("level")
+    )
+    level, frequent = F.col("level"), F.col("n") >= least
     return stored(
-        longest.where(F.col("third").isNotNull() & (F.col("n") >= least))
-        .select("lang", F.lit(3).alias("words"), F.concat_ws(" ", "first", "second", "third").alias("phrase"), "n")
+        longest.where(frequent & (two != F.col("phrase"))).select("lang", F.lit(3).alias("words"), "phrase", "n")
         .unionByName(
-            shorter.where((level == 3) | (F.col("n") >= least) & ((level == 1) | (level == 0) & F.col("second").isNotNull()))
-            .select(
+            shorter.where((level == 3) | frequent & ((level == 1) | (level == 0) & (F.col("one") != F.col("two")))).select(
                 "lang",
                 F.when(level == 0, 2).when(level == 1, 1).otherwise(0).alias("words"),
-                F.when(level < 3, F.concat_ws(" ", "first", "second")).alias("phrase"),
+                F.coalesce("two", "one").alias("phrase"),
                 "n",
             )
         )

@@ -17,12 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlink.llm.tables import stored
 from ledgerlink.llm.texts import WORD
-from ledgerlink.operators.graph import cut
 
 NEWTON_STEPS = 40
 CLASSES_PER_DOUBLING = 16
-ORDER_BINS = 256
+ORDER_BINS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -80,7 +80,7 @@ def source_tilts(rows: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct(_root_size(F.col("class")).alias("root"), "words"))).alias("sizes"))
     )
     least_root = F.col("sizes")[0]["root"]
-    wanted = F.col("target") / F.col("source_size")
+    wanted = F.when(F.col("source_size") > 0, F.col("target") / F.nullif("source_size", F.lit(0)))
     low = F.when(wanted < 1, F.log(wanted) / least_root).otherwise(F.lit(0.0))
     high = F.when(wanted < 1, F.lit(0.0)).otherwise(F.log(F.lit(cap)) / least_root)
 
@@ -108,58 +108,107 @@ def source_tilts(rows: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
     )
 
 
-def whole_copies(rated: DataFrame) -> DataFrame:
-    """``copies`` for ``rated(id, source, size, target, rate, draw)``: rates as whole numbers.
+def _draw() -> Column:
+    return (F.pmod(F.xxhash64("id", "size", F.lit("mix")), F.lit(2**40)) + 0.5) / float(2**40)
 
-    Each document gets the whole part of its rate. The rest of a source's target goes to
-    one more copy of documents in ascending order of ``draw / fraction`` (sequential
-    Poisson sampling: the fraction is the chance of it) while they fit. Two last
-    documents, the largest that still fit, then close most of the gap that is left.
 
-    Running totals are taken within ``ORDER_BINS`` bins of that order and shifted by the
-    bins before, so no task orders a whole source.
-    """
-    fraction = F.col("rate") - F.floor("rate")
-    rated = (
-        rated.withColumn("copies", F.floor("rate"))
-        .withColumn("order", F.when(fraction > 0, F.col("draw") / fraction))
-        .withColumn("bin", F.coalesce(
-            F.least(F.floor(F.col("order") * ORDER_BINS), F.lit(8 * ORDER_BINS)),
-            F.pmod(F.xxhash64("id"), F.lit(ORDER_BINS)) - ORDER_BINS,  # whole rates: nothing to order
-        ).cast("int"))
+def _fraction() -> Column:
+    return F.col("rate") - F.floor("rate")
+
+
+def _order() -> Column:
+    """Place in line for one more copy: the draw over the fraction; null if there is none."""
+    return F.when(_fraction() > 0, _draw() / _fraction())
+
+
+def _bin() -> Column:
+    return F.least(F.floor(_order() * ORDER_BINS), F.lit(8 * ORDER_BINS)).cast("int")
+
+
+def _last() -> Column:
+    return F.struct("size", _draw().alias("draw"), "id")
+
+
+def with_rates(rows: DataFrame, sources: DataFrame, cap: float) -> DataFrame:
+    """``rows(source, size, ...)`` with the columns of ``sources`` and their ``rate``."""
+    rate = (
+        F.when(F.col("size") == 0, F.lit(1.0))
+        .when(F.col("target") >= F.col("source_size") * cap, F.lit(cap))
+        .otherwise(_rate(F.col("tilt"), _root_size(_size_class(F.col("size"))), cap))
     )
-    bins = rated.groupBy("source", "bin").agg(
-        F.sum("size").alias("bin_size"), F.sum(F.col("size") * F.col("copies")).alias("whole"), F.max("target").alias("target")
+    known = sources.withColumnRenamed("source", "known_source")
+    return rows.join(known, F.col("source").eqNullSafe(F.col("known_source"))).drop("known_source").withColumn("rate", rate)
+
+
+def source_limits(rows: DataFrame, tilts: DataFrame, cap: float) -> DataFrame:
+    """``tilts`` with what decides the whole copies of each document of a source.
+
+    Each document gets the whole part of its rate. The rest of the target goes to one more
+    copy of documents in ascending order of ``draw / fraction`` (sequential Poisson
+    sampling: the fraction is the chance of it) while they fit. The last of them is found
+    from sums over ``ORDER_BINS`` bins of that order and the rows of a single bin: those
+    before the bin ``edge`` and those in it up to ``limit`` get the copy. Two ``closing``
+    documents, the largest that still fit, then fill most of the gap that is left.
+    """
+    rated = with_rates(rows.where("size > 0"), tilts, cap)
+    bins = rated.groupBy("source", _bin().alias("bin")).agg(
+        F.sum("size").alias("words"), F.sum(F.col("size") * F.floor("rate")).alias("whole"), F.max("target").alias("target")
     )
     source = Window.partitionBy("source")
-    earlier = source.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = bins.select(
-        F.col("source").alias("bin_source"),
-        F.col("bin").alias("bin_bin"),
-        (F.col("target") - F.sum("whole").over(source)).alias("room"),
-        F.coalesce(F.sum(F.when(F.col("bin") >= 0, F.col("bin_size"))).over(earlier), F.lit(0)).alias("before"),
+    until = F.sum(F.when(F.col("bin").isNotNull(), F.col("words")).otherwise(0)).over(source.orderBy("bin"))
+    room = F.col("target") - F.sum("whole").over(source)
+    edges = (
+        bins.withColumns({"until": until, "room": room})
+        .where(F.col("bin").isNotNull() & (F.col("until") > F.col("room")))
+        .groupBy("source")
+        .agg(F.min(F.struct("bin", (F.col("room") - F.col("until") + F.col("words")).alias("left"))).alias("edge"))
     )
-    same_bin = F.col("source").eqNullSafe(F.col("bin_source")) & (F.col("bin") == F.col("bin_bin"))
-    within = Window.partitionBy("source", "bin").orderBy("order", "id", "size")
-    chosen = rated.join(bins, same_bin).withColumn("until", F.col("before") + F.sum("size").over(within))
-    extra = F.col("order").isNotNull() & (F.col("until") <= F.col("room"))
-    chosen = cut(chosen.select("id", "source", "size", "target", "rate", "draw", F.when(extra, F.col("copies") + 1).otherwise(F.col("copies")).alias("copies")))
+    limits = _attach(tilts, edges)
+
+    place = F.struct(_order().alias("order"), F.col("id"), F.col("size"))
+    in_edge = with_rates(rows.where("size > 0"), limits, cap).where(_bin() == F.col("edge.bin")).withColumn("place", place)
+    taken = F.sum("size").over(source.orderBy("place"))
+    limits = _attach(limits, in_edge.withColumn("taken", taken).where(F.col("taken") <= F.col("edge.left")).groupBy("source").agg(
+        F.max("place").alias("limit")
+    )).withColumn("closing", F.array().cast("array<struct<size:bigint,draw:double,id:" + rows.schema["id"].dataType.simpleString() + ">>"))
+
     for _ in range(2):
-        gaps = chosen.groupBy("source").agg((F.max("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap"))
-        gaps = gaps.withColumnRenamed("source", "gap_source")
-        open_rows = chosen.where((F.col("copies") < F.col("rate")) & (F.col("size") > 0))
-        last = (
-            open_rows.join(gaps, F.col("source").eqNullSafe(F.col("gap_source")))
-            .where(F.col("size") <= F.col("gap"))
-            .groupBy("source")
-            .agg(F.max(F.struct("size", "draw", "id")).alias("last"))
-            .select(F.col("source").alias("last_source"), "last", F.lit(1).alias("more"))
-        )
-        is_last = F.col("source").eqNullSafe(F.col("last_source")) & F.struct("size", "draw", "id").eqNullSafe(F.col("last"))
-        chosen = chosen.join(last, is_last, "left").withColumn(
-            "copies", F.col("copies") + F.when(F.col("copies") < F.col("rate"), F.coalesce("more", F.lit(0))).otherwise(0)
-        ).drop("last_source", "last", "more")
-    return chosen
+        decided = with_rates(rows.where("size > 0"), limits, cap).withColumn("copies", copies())
+        gaps = _attach(limits, decided.groupBy("source").agg((F.max("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap")))
+        open_rows = with_rates(rows.where("size > 0"), gaps, cap).where((copies() < F.col("rate")) & (F.col("size") <= F.col("gap")))
+        limits = _attach(limits, open_rows.groupBy("source").agg(F.max(_last()).alias("more"))).withColumn(
+            "closing", F.when(F.col("more").isNull(), F.col("closing")).otherwise(F.array_append("closing", F.col("more")))
+        ).drop("more", "gap")
+    return stored(limits)
+
+
+def _attach(sources: DataFrame, found: DataFrame) -> DataFrame:
+    """``sources`` with the columns of ``found``, null for sources that it lacks."""
+    found = found.withColumnRenamed("source", "found_source")
+    return stored(sources.join(found, F.col("source").eqNullSafe(F.col("found_source")), "left").drop("found_source"))
+
+
+def copies() -> Column:
+    """How often the mix takes a row ``id, size`` with a rate and its source's limits."""
+    place = F.struct(_order().alias("order"), F.col("id"), F.col("size"))
+    in_line = F.col("edge").isNull() | (_bin() < F.col("edge.bin")) | (
+        (_bin() == F.col("edge.bin")) & F.coalesce(place <= F.col("limit"), F.lit(False))
+    )
+    one_more = (F.col("size") > 0) & (_fraction() > 0) & (in_line | F.exists("closing", lambda row: row == _last()))
+    return (F.floor("rate") + F.when(one_more, 1).otherwise(0)).cast("long")
+
+
+def solve_mix(
+    rows: DataFrame, weights: tuple[float, ...], share: float, cap: float
+) -> DataFrame:
+    """Targets, tilts and limits of each source of ``rows(id, source, size)``."""
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    tilts = stored(source_tilts(rows, source_targets(sizes, weights, share, cap), cap))
+    return source_limits(rows, tilts, cap)
+
+
+def sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    return stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")))
 
 
 def mix_sources(
@@ -176,29 +225,14 @@ def mix_sources(
     ``size`` is the number of words (null text: 0), ``copies`` how often the mix takes
     the document, at most ``cap`` times rounded up. See :func:`source_targets` for how
     ``weights``, ``share`` and ``cap`` set the targets. Null is a source of its own. A
-    document without words is taken once, as it uses nothing of a target. The draws come
-    from a hash of id and size, so reruns agree; rows that repeat id, size and source are
-    drawn alike. An empty table gives an empty result.
+    document without words is taken once, as it uses nothing of a target, and a source
+    without words has the target 0. The draws come from a hash of id and size, so reruns
+    agree; rows that repeat id, size and source are taken alike, which may carry their
+    source past its target by one of them. An empty table gives an empty result.
     """
-    rows = cut(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")))
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, cap)
-    tilts = source_tilts(rows, targets, cap).withColumnRenamed("source", "target_source")
-    rate = (
-        F.when(F.col("size") == 0, F.lit(1.0))
-        .when(F.col("target") >= F.col("source_size") * cap, F.lit(cap))
-        .otherwise(_rate(F.col("tilt"), _root_size(_size_class(F.col("size"))), cap))
-    )
-    draw = (F.pmod(F.xxhash64("id", "size", F.lit("mix")), F.lit(2**40)) + 0.5) / float(2**40)
-    tilts = cut(tilts)
-    rated = rows.join(tilts, rows["source"].eqNullSafe(tilts["target_source"])).select(
-        "id", "source", "size", "target", rate.alias("rate"), draw.alias("draw")
-    )
-    sizes = tilts.select("target_source", "source_size")
-    return (
-        whole_copies(rated)
-        .join(sizes, F.col("source").eqNullSafe(F.col("target_source")))
-        .select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "rate", "copies")
-    )
+    rows = sized(docs, id_col, text_col, source_col)
+    mixed = with_rates(rows, solve_mix(rows, weights, share, cap), cap)
+    return mixed.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "rate", copies().alias("copies"))
 
 
 def take_mix(
@@ -212,16 +246,16 @@ def take_mix(
 ) -> DataFrame:
     """The mix itself: ``docs`` with each row as often as :func:`mix_sources` takes it.
 
-    Rows that repeat id, source and size are all taken as often as the one taken most.
+    Whether a row is taken follows from the row and its source's limits, so texts stay
+    where they are.
     """
-    mix = mix_sources(docs, weights, share, cap, id_col, text_col, source_col)
-    copies = mix.groupBy(
-        F.col(id_col).alias("mix_id"), F.col("source").alias("mix_source"), F.col("size").alias("mix_size")
-    ).agg(F.max("copies").alias("mix_copies"))
-    row = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-    same = F.col("id").eqNullSafe(F.col("mix_id")) & F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("size") == F.col("mix_size"))
+    limits = solve_mix(sized(docs, id_col, text_col, source_col), weights, share, cap)
+    row = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+    )
     return (
-        row.join(copies.where("mix_copies > 0"), same)
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))))
+        with_rates(row, limits, cap)
+        .select("row", F.explode(F.array_repeat(F.lit(0), copies().cast("int"))))
         .select(*(F.col("row").getField(c).alias(c) for c in docs.columns))
     )

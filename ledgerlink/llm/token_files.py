@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +22,23 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlink.llm.tables import stored
+from ledgerlink.llm.vocabulary import byte_characters
 
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 600_000
 ROW_GROUP_BYTES = 16 * 2**20
 PAGE_BYTES = 256 * 2**10
 
-_ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+").findall
+# Printable ASCII and Latin letters, each of which is composed and has one lower-case form.
+_LATIN = re.compile(r"[!-~À-ÖØ-öø-įı-ſ]*").fullmatch
+_LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-zß-öø-ſ0-9]+").findall
 
 
 class PieceIds(dict):
     """Token ids of each run of text between spaces, as little-endian 32-bit integers.
 
-    For vocabularies that drop white space and split words as :data:`_ASCII_WORDS` does: no
-    token reaches across a space. Words of plain ASCII pieces go straight to the model;
-    the tokenizer itself takes all others.
+    For lower-case vocabularies that drop white space and split words as ``_LATIN_WORDS``
+    does: no token reaches across a space. Words of Latin pieces go straight to the model;
+    the whole tokenizer takes all others.
     """
 
     def __init__(self, tokenizer: str):
@@ -44,13 +48,17 @@ class PieceIds(dict):
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = self.tokenizer.model.tokenize
+        self.letters = str.maketrans({b: c for c, b in byte_characters().items()})
 
     def __missing__(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isprintable() and not any(s in piece for s in self.special):
-            ids = [token.id for word in _ASCII_WORDS(piece.lower()) for token in self.merge(word)]
+        if _LATIN(piece) and not any(s in piece for s in self.special):
+            words = _LATIN_WORDS(piece.lower())
+            if not piece.isascii():
+                words = [word.encode("utf-8").decode("latin-1").translate(self.letters) for word in words]
+            ids = [token.id for word in words for token in self.merge(word)]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        found = np.array(ids, dtype="<u4").tobytes()
+        found = pack(f"<{len(ids)}I", *ids)
         if len(self) >= KNOWN_PIECES:
             self.clear()
         if len(piece) <= 64:
@@ -79,7 +87,7 @@ def write_ids(
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_ids(tokenizer).encode
-        end = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
+        end = b"" if end_id is None else pack("<I", end_id)
         start = 0
         for batch in batches:
             ids = [encoder(text.as_py() or "") + end for text in batch.column(1)]

@@ -229,6 +229,37 @@ def test_mix_meets_targets(spark, docs, nothing):
     assert mixing.mix_sources(nothing).count() == mixing.take_mix(nothing).count() == 0
 
 
+def _slow_targets(sizes: dict, weights: tuple, share: float, cap: float) -> dict:
+    """Deal out the words by weight; a full source stops and the rest goes to the others."""
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    full, left = {}, share * sum(sizes.values())
+    while True:
+        open_weight = sum(w for s, w in weight.items() if s not in full)
+        over = [s for s in sizes if s not in full and left * weight[s] / open_weight > cap * sizes[s]]
+        if not over:
+            return full | {s: left * weight[s] / open_weight for s in sizes if s not in full}
+        for s in over:
+            full[s] = cap * sizes[s]
+            left -= full[s]
+
+
+@pytest.mark.parametrize("words", [{"a": 400, "b": 0, "c": 90, None: 700}, {"a": 0, None: 0}, {"a": 50}])
+def test_mix_with_sources_without_words(spark, words):
+    rows = [(i, "w " * (n // 40 + i % 5 if n else 0), s) for s, n in words.items() for i in range(40)]
+    table = spark.createDataFrame([*rows, (900, None, "a")], "doc_id long, text string, source string")
+    mix = mixing.mix_sources(table, weights=(3, 1, 2), share=1.5, cap=2.0).collect()
+    sizes, taken = defaultdict(int), defaultdict(int)
+    for r in mix:
+        sizes[r["source"]] += r["size"]
+        taken[r["source"]] += r["size"] * r["copies"]
+    want = _slow_targets(sizes, (3, 1, 2), 1.5, 2.0) if any(sizes.values()) else dict.fromkeys(sizes, 0)
+    assert len(mix) == len(rows) + 1
+    assert all(abs(r["target"] - want[r["source"]]) < 1e-6 for r in mix)
+    assert all(abs(taken[s] - want[s]) <= 25 for s in want)
+    copied = mixing.take_mix(table, weights=(3, 1, 2), share=1.5, cap=2.0)
+    assert copied.count() == sum(r["copies"] for r in mix)
+
+
 def test_quality_on_held_out_texts(spark, nothing):
     good = [_story(i, 60).capitalize() + "." for i in range(300)]
     bad = [" | ".join(_story(i, 40).split(" ")) if i % 2 else "again " * 50 for i in range(300, 600)]

@@ -89,9 +89,9 @@ def test_windows_are_whole_where_a_text_is_cut(monkeypatch):
     text = "a b c a b. c a b c\n" * 9
     def total():
         sums = Counter()
-        for *words, counts in collocations.window_counts(text):
-            for *window, n in zip(*(w.to_pylist() for w in words), counts):
-                sums[tuple(window)] += int(n)
+        for windows, counts in collocations.window_counts(text):
+            for window, n in zip(windows.to_pylist(), counts):
+                sums[window] += int(n)
         return sums
     whole = total()
     monkeypatch.setattr(collocations, "WORDS_AT_ONCE", 4)
@@ -126,6 +126,14 @@ def test_token_files_match_the_library(spark, docs, word_file, tmp_path):
     assert sums == {(r["doc_id"], r["start"]): zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in got}
 
 
+def test_every_latin_character_is_encoded_as_in_the_library(word_file):
+    library, pieces = Tokenizer.from_str(word_file), token_files.PieceIds(word_file)
+    letters = [chr(c) for c in range(0x21, 0x300)]
+    for text in [*letters, *(f"Ab{c}'s{c}{c}1" for c in letters), "".join(letters)]:
+        want = np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert pieces.encode(text) == want, text
+
+
 def test_token_files_can_be_read_in_part(spark, word_file, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "ROW_GROUP_BYTES", 100_000)
     monkeypatch.setattr(token_files, "PAGE_BYTES", 4_000)
