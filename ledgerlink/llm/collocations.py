@@ -97,20 +97,21 @@ def phrase_counts(docs: DataFrame, least: int = 10, lang_col: str = "lang", text
     )
     longest = windows.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     one, two = (F.substring_index("phrase", " ", size) for size in (1, 2))
-    shorter = longest.select("lang", one.alias("one"), two.alias("two"), "n").rollup("lang", "one", "two").agg(
-        F.sum("n").alias("n"), F.grouping_id().alias("level")
+    # rare windows count for their first words only, so they merge before they are shuffled again
+    frequent = F.when((F.col("n") >= least) & (F.col("phrase") != two), F.col("phrase"))
+    sums = longest.select("lang", one.alias("one"), two.alias("two"), frequent.alias("three"), "n").rollup(
+        "lang", "one", "two", "three"
+    ).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
+    words = (
+        F.when((F.col("level") == 0) & F.col("three").isNotNull(), 3)
+        .when((F.col("level") == 1) & (F.col("one") != F.col("two")), 2)
+        .when(F.col("level") == 3, 1)
+        .when(F.col("level") == 7, 0)
     )
-    level, frequent = F.col("level"), F.col("n") >= least
     return stored(
-        longest.where(frequent & (two != F.col("phrase"))).select("lang", F.lit(3).alias("words"), "phrase", "n")
-        .unionByName(
-            shorter.where((level == 3) | frequent & ((level == 1) | (level == 0) & (F.col("one") != F.col("two")))).select(
-                "lang",
-                F.when(level == 0, 2).when(level == 1, 1).otherwise(0).alias("words"),
-                F.coalesce("two", "one").alias("phrase"),
-                "n",
-            )
-        )
+        sums.withColumn("words", words)
+        .where(F.col("words").isNotNull() & ((F.col("words") == 0) | (F.col("n") >= least)))
+        .select("lang", "words", F.coalesce("three", "two", "one").alias("phrase"), "n")
     )
 
 
