@@ -55,6 +55,9 @@ class Settings:
     bank_verification_category: int = 20
     billing_address_type: str = "Invoicing"
     invoice_status_domain: str = DOMAIN_INVOICE_STATUS
+    # Collation of invoice numbers in the reconciliation, e.g. UTF8_LCASE_RTRIM to ignore
+    # case and trailing spaces; None compares them exactly.
+    invoice_number_collation: str | None = None
     as_of: datetime = field(default=datetime(2025, 1, 1))
     aging_as_of: date = field(default=date(2026, 6, 30))
 

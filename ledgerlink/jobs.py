@@ -2,28 +2,32 @@
 
 The source folder holds one ``<table>.parquet`` per input. Each job reads the
 inputs it needs with their declared schemas and returns a lazy DataFrame; nothing
-is collected. Use :func:`ledgerlink.sources.write_table` to store a result, or the
+is collected. Batch jobs also take :class:`ledgerlink.sources.CatalogTables` in place of
+the folder, to read their inputs by name. Use :func:`ledgerlink.sources.write_table` to store a result, or the
 command line in ``ledgerlink.__main__``.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import hashlib
+from collections.abc import Callable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlink.config import DEFAULT_SETTINGS, Settings
 from ledgerlink.plans import (
-    audits, crosschecks, features, graphs, history, invoices, models, payables, reports, sketches, validation, workers,
+    audits, crosschecks, features, graphs, history, invoices, linking, models, payables, reports, sketches, validation, workers,
 )
 from ledgerlink.session import state_folder
-from ledgerlink.sources import Tables
-from ledgerlink.streaming import daily_activity, erp_current, invoice_reconcile, log_flags
+from ledgerlink.sources import Tables, publish, register_folder
+from ledgerlink.sources.sinks import quoted
+from ledgerlink.streaming import daily_activity, erp_current, invoice_reconcile, log_flags, sessions, stalled
 from ledgerlink.streaming.common import run_to_end
 
 
-def _t(spark: SparkSession, source_dir: str) -> Tables:
-    return Tables(spark, source_dir)
+def _t(spark: SparkSession, source_dir: str | Tables) -> Tables:
+    return source_dir if isinstance(source_dir, Tables) else Tables(spark, source_dir)
 
 
 # --- worker master --------------------------------------------------------
@@ -106,11 +110,13 @@ def corporate_entity_flag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- profile features -----------------------------------------------------
 
-def profile_features(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def profile_features(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, scoped: bool = True
+) -> DataFrame:
     t = _t(spark, source_dir)
     return features.profile_features(
         t.worker_profile, t.business_unit, t.hr_worker, t.internal_record, t.bank_account,
-        t.document_info, t.address, t.code_lookup, settings,
+        t.document_info, t.address, t.code_lookup, settings, scoped=scoped,
     )
 
 
@@ -194,6 +200,10 @@ def invoice_status_as_of(spark: SparkSession, source_dir: str, as_of: datetime =
     return history.invoice_status_as_of(_t(spark, source_dir).erp_invoice_history, as_of)
 
 
+def profile_validity_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.profile_validity_gaps(_t(spark, source_dir).worker_profile)
+
+
 # --- data checks ----------------------------------------------------------
 
 def soft_delete_filter(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -373,6 +383,22 @@ def portal_invoice_stream_reconcile(spark: SparkSession, source_dir: str, settin
     return invoice_reconcile.read_reconciled(spark, table).select(*invoices.RECONCILIATION_COLUMNS)
 
 
+def portal_activity_sessions_stream(spark: SparkSession, source_dir: str, quiet: timedelta = timedelta(days=90)) -> DataFrame:
+    t = _t(spark, source_dir)
+    checkpoint, table = _stream_paths(spark, "portal_activity_sessions_stream", t.path("portal_log"))
+    run_to_end(sessions.start_sessions_stream(spark, t.path("portal_log"), table, checkpoint))
+    return sessions.read_sessions(spark, table, quiet)
+
+
+def stalled_erp_invoices_stream(spark: SparkSession, source_dir: str, wait: timedelta = timedelta(days=30)) -> DataFrame:
+    t = _t(spark, source_dir)
+    ledgers = t.path("erp_invoice_history"), t.path("erp_invoice_pending")
+    pending = state_folder(spark, "pending", ledgers[1]).rsplit("/", 1)[1]  # either ledger rewritten: another input
+    checkpoint, table = _stream_paths(spark, f"stalled_erp_invoices_stream/{pending}", ledgers[0])
+    run_to_end(stalled.start_stalled_stream(spark, *ledgers, table, checkpoint))
+    return stalled.read_stalled(spark, table, wait)
+
+
 # --- graphs ---------------------------------------------------------------
 
 def approver_chain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -466,3 +492,49 @@ def erp_supplier_creation_file(spark: SparkSession, source_dir: str, settings: S
         features.latest_billing_address(t.address, t.internal_record, t.hr_worker, t.code_lookup, settings),
         features.compliance_doc_pivot(t.document_info, t.code_lookup, settings),
     )
+
+
+# --- links that the match by number misses ---------------------------------
+
+def invoice_number_typos(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return linking.invoice_number_typos(t.portal_invoice, t.portal_log, t.erp_invoice_history, t.erp_invoice_pending)
+
+
+def invoice_supplier_in_force(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return linking.invoice_supplier_in_force(t.portal_invoice, t.portal_log, t.erp_invoice_history)
+
+
+# --- published tables -------------------------------------------------------
+
+AUDIT_TABLES = {"worker_master": "freelancer_id", "profile_features": "freelancer_id", "invoice_reconciliation": "portal_invoice_id"}
+
+
+def audit_tables_refresh(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, database: str = "audit"
+) -> DataFrame:
+    """Publish the three main results as tables of ``database`` and count their rows and keys.
+
+    Inputs are read by name; a folder's tables are first named in two databases of its
+    own. All three are written before the first name is switched.
+    """
+    if isinstance(source_dir, str):
+        own = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:8]
+        source_dir = register_folder(spark, source_dir, f"warehouse_{own}", f"staging_{own}")
+    results = {
+        "worker_master": worker_master(spark, source_dir, settings),
+        "profile_features": profile_features(spark, source_dir, settings),
+        "invoice_reconciliation": invoice_reconciliation(spark, source_dir, settings),
+    }
+    publish(results, database)
+    counts = [audits.key_counts(spark.table(quoted(database, name)), name, key) for name, key in AUDIT_TABLES.items()]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+# --- jobs with several results, each written on its own --------------------
+
+PARTS: dict[str, Callable[[SparkSession, str | Tables], dict[str, DataFrame]]] = {
+    "erp_supplier_creation_file": lambda spark, source: crosschecks.creation_file_parts(erp_supplier_creation_file(spark, source)),
+    "raw_input_validation": lambda spark, source: validation.quarantine(_t(spark, source)),
+}

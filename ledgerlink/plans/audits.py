@@ -214,3 +214,15 @@ def late_log_rows(portal_log: DataFrame, max_lag_hours: int = 24) -> DataFrame:
     return late.dropDuplicates(["log_id"]).select(
         "log_id", "log_type", FID, "created_date", "ingested_at", lag_hours.alias("lag_hours")
     )
+
+
+def key_counts(table: DataFrame, name: str, key: str) -> DataFrame:
+    """One row on ``table``: its rows, distinct keys, keys on several rows, and null keys."""
+    rows = table.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("key").isNotNull()
+    return rows.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        F.count("key").alias("key_count"),
+        F.count(F.when(known & (F.col("n") > 1), 1)).alias("repeated_keys"),
+        F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("null_keys"),
+    ).select(F.lit(name).alias("table_name"), "*")

@@ -15,7 +15,6 @@ from ledgerlink.functions import flag
 from ledgerlink.operators import latest_by_end_time
 from ledgerlink.plans.reports import with_match_status
 from ledgerlink.plans.workers import erp_request_flag, erp_supplier_sync
-from ledgerlink.sources.sinks import write_table
 
 FID = "freelancer_id"
 
@@ -171,13 +170,7 @@ def erp_supplier_creation_file(
     )
 
 
-def write_creation_file(records: DataFrame, target: str) -> tuple[str, str]:
-    """Write complete records to ``target/complete`` and the others to ``target/incomplete``.
-
-    Each is a new run, which replaces the one before for readers (``read_result``).
-    """
+def creation_file_parts(records: DataFrame) -> dict[str, DataFrame]:
+    """Complete records for the ERP's supplier creation, and the others with what they lack."""
     complete = F.size("missing") == 0
-    return (
-        write_table(records.where(complete).drop("missing"), f"{target.rstrip('/')}/complete"),
-        write_table(records.where(~complete), f"{target.rstrip('/')}/incomplete"),
-    )
+    return {"complete": records.where(complete).drop("missing"), "incomplete": records.where(~complete)}

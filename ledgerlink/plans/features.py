@@ -150,10 +150,15 @@ def profile_features(
     code_lookup: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
     ordered: bool = True,
+    scoped: bool = True,
 ) -> DataFrame:
-    """Eligible profile rows (as in the worker master scope) with their features."""
+    """Eligible profile rows (as in the worker master scope) with their features.
+
+    With ``scoped=False`` every profile row is returned.
+    """
     d = Dictionary(code_lookup, settings)
-    rows = eligible_rows(worker_profile, business_unit, settings).select("system_key", FID)
+    rows = eligible_rows(worker_profile, business_unit, settings) if scoped else worker_profile
+    rows = rows.select("system_key", FID)
     bank = latest_bank_account(bank_account, internal_record, hr_worker, code_lookup, settings, d)
     addr = latest_billing_address(address, internal_record, hr_worker, code_lookup, settings, d)
     docs = compliance_doc_pivot(document_info, code_lookup, settings, d)

@@ -99,3 +99,37 @@ def invoice_status_as_of(erp_invoice_history: DataFrame, as_of: datetime = DEFAU
         [F.desc("valid_from"), F.desc("version_no"), F.desc("history_id")],
     )
     return latest.select("invoice_id", "history_id", "status_code", "valid_from", "active")
+
+
+def profile_validity_gaps(worker_profile: DataFrame) -> DataFrame:
+    """Times without a valid version of a freelancer, or with several, until their last version.
+
+    Starts and ends of versions are summed up in order of time, which gives the number of
+    versions valid from each moment to the next; neighbouring times of one kind are one
+    row. An open end gives a null ``to_time``; versions that end before they start are
+    never valid.
+    """
+    start, end = F.col("active_start_time"), F.col("active_end_time")
+    versions = worker_profile.where(start.isNotNull() & (end.isNull() | (end > start)))
+    changes = (
+        versions.select(FID, start.alias("at"), F.lit(1).alias("change"))
+        .unionByName(versions.where(end.isNotNull()).select(FID, end.alias("at"), F.lit(-1).alias("change")))
+        .groupBy(FID, "at").agg(F.sum("change").alias("change"))
+    )
+    by_time = Window.partitionBy(FID).orderBy("at")
+    times = changes.select(
+        FID, "at", F.sum("change").over(by_time).alias("valid"), F.lead("at").over(by_time).alias("until")
+    ).withColumn("kind", F.when(F.col("valid") == 0, "gap").when(F.col("valid") > 1, "overlap").otherwise("single"))
+    new = F.coalesce(F.col("kind") != F.lag("kind").over(by_time), F.lit(True))
+    spans = times.withColumn("new", new.cast("int")).withColumn("span", F.sum("new").over(by_time))
+    ended = (F.col("kind") == "gap") & F.col("until").isNull()
+    return (
+        spans.where((F.col("kind") != "single") & ~ended)
+        .groupBy(FID, "kind", "span")
+        .agg(
+            F.min("at").alias("from_time"),
+            F.when(F.count("until") == F.count(F.lit(1)), F.max("until")).alias("to_time"),
+            F.max("valid").alias("max_versions"),
+        )
+        .select(FID, "kind", "from_time", "to_time", "max_versions")
+    )

@@ -107,7 +107,9 @@ def keep_active_or_unmatched(matched: DataFrame) -> DataFrame:
     return matched.where((F.col("is_erp_record_active") == 1) | F.col("invoice_id").isNull())
 
 
-def match_history(linked: DataFrame, erp_invoice_history: DataFrame, normalized: bool = False) -> DataFrame:
+def match_history(
+    linked: DataFrame, erp_invoice_history: DataFrame, normalized: bool = False, collation: str | None = None
+) -> DataFrame:
     """Left-join history versions on invoice number and mapped supplier; keep active ones.
 
     An invoice keeps its matched versions that are active or have no invoice id; an
@@ -118,10 +120,13 @@ def match_history(linked: DataFrame, erp_invoice_history: DataFrame, normalized:
     unmatched invoice disappears is decided by a second left join with the narrow,
     distinct ``(number, supplier)`` keys of the whole history. Both joins use the
     same keys (and the same NULL-key salt), so the invoice side is shuffled once.
+
+    Numbers are compared as stored, in a Spark ``collation``, or ``normalized``.
     """
-    if normalized:
-        left = linked.withColumn("__number_key", normalize_invoice_number("erp_invoice_number"))
-        hist = _history(erp_invoice_history, normalize_invoice_number("supplier_invoice_number"))
+    if normalized or collation:
+        key = normalize_invoice_number if normalized else lambda number: F.collate(number, collation)
+        left = linked.withColumn("__number_key", key("erp_invoice_number"))
+        hist = _history(erp_invoice_history, key("supplier_invoice_number"))
         pairs = [("__number_key", "__erp_number_key"), ("mapped_supplier_id", "erp_actual_supplier_id")]
     else:
         left = linked
@@ -147,10 +152,10 @@ def match_history(linked: DataFrame, erp_invoice_history: DataFrame, normalized:
 
 
 def matched_invoices(
-    portal_invoice: DataFrame, portal_log: DataFrame, erp_invoice_history: DataFrame
+    portal_invoice: DataFrame, portal_log: DataFrame, erp_invoice_history: DataFrame, collation: str | None = None
 ) -> DataFrame:
     linked = link_suppliers(portal_invoice, supplier_mapping(portal_log))
-    return match_history(linked, erp_invoice_history)
+    return match_history(linked, erp_invoice_history, collation=collation)
 
 
 def invoice_erp_match(
@@ -208,7 +213,7 @@ def reconciliation_rows(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The 23 reconciliation columns, unsorted."""
-    matched = matched_invoices(portal_invoice, portal_log, erp_invoice_history)
+    matched = matched_invoices(portal_invoice, portal_log, erp_invoice_history, settings.invoice_number_collation)
     decoded = decode_status(matched, code_lookup, settings)
     return decoded.select(
         "erp_invoice_number", "portal_invoice_id", "erp_technical_invoice_id", FID,

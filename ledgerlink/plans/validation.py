@@ -13,15 +13,18 @@ computed in parallel over whole tables.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlink.session import checkpoint_root
 from ledgerlink.sources import Tables
 from ledgerlink.sources.schemas import ALL_TABLES, TableSpec
 
 FID = "freelancer_id"
+REPORT = "table_name string, row_key string, reason string"
 
 # Child column -> parent table and column, and whether a NULL reference is quarantined
 # (it is where jobs join on it; a NULL approver only marks a top approver).
@@ -87,9 +90,14 @@ def reference_checks(tables: Tables) -> list[DataFrame]:
 
 
 def raw_input_validation(tables: Tables) -> DataFrame:
-    """Every quarantined row of every input, with the reason."""
+    """Every quarantined row of every input, with the reason.
+
+    The pending ledger is checked where the source has one; all other inputs are required.
+    """
     parts: list[DataFrame] = []
     for name, spec in ALL_TABLES.items():
+        if name == "erp_invoice_pending" and not tables.has(name):
+            continue
         df = tables.get(name)
         parts.append(null_checks(df, spec))
         if spec.unique:
@@ -106,3 +114,20 @@ def quarantine_split(df: DataFrame, spec: TableSpec, report: DataFrame) -> tuple
     clean = with_key.join(keys.withColumnRenamed("row_key", "__row_key"), "__row_key", "left_anti")
     held = with_key.join(keys.withColumnRenamed("row_key", "__row_key"), "__row_key", "left_semi")
     return clean.drop("__row_key"), held.drop("__row_key")
+
+
+def quarantine(tables: Tables) -> dict[str, DataFrame]:
+    """The validation report and, for each input, its clean and its quarantined rows."""
+    report = tables.spark.read.schema(REPORT).parquet(_stored(raw_input_validation(tables)))
+    parts = {"report": report}
+    for name, spec in ALL_TABLES.items():
+        if tables.has(name):
+            parts[f"{name}_clean"], parts[f"{name}_quarantined"] = quarantine_split(tables.get(name), spec, report)
+    return parts
+
+
+def _stored(report: DataFrame) -> str:
+    """The report is needed twice for each input, so it is computed once and written."""
+    path = f"{checkpoint_root(report.sparkSession).rstrip('/')}/validation-{uuid.uuid4().hex}"
+    report.write.parquet(path)
+    return path

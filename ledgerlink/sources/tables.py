@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlink.sources.schemas import ALL_TABLES, TableSpec
+from ledgerlink.sources.sinks import quoted
+
+# Inputs that the data warehouse holds; the others are staged from the source systems.
+WAREHOUSE_TABLES = ("worker_profile", "business_unit", "erp_invoice_history")
 
 
 class MissingColumnsError(ValueError):
@@ -90,6 +94,11 @@ class Tables:
     def path(self, name: str) -> str:
         return os.path.join(self.source_dir, f"{name}.parquet")
 
+    def has(self, name: str) -> bool:
+        """Whether the source holds the table."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.path(name), ALL_TABLES[name])
@@ -146,3 +155,45 @@ class Tables:
     @cached_property
     def code_lookup(self) -> DataFrame:
         return self.get("code_lookup")
+
+
+class CatalogTables(Tables):
+    """Inputs read by name from two databases of the session's catalog.
+
+    ``warehouse_tables`` lie in the ``warehouse`` database, all others in ``staging``. The
+    batch jobs take this in place of a source folder.
+    """
+
+    def __init__(
+        self, spark: SparkSession, warehouse: str, staging: str, warehouse_tables: tuple[str, ...] = WAREHOUSE_TABLES
+    ):
+        super().__init__(spark, "")
+        self.warehouse, self.staging, self.warehouse_tables = warehouse, staging, warehouse_tables
+
+    def name(self, table: str) -> str:
+        return quoted(self.warehouse if table in self.warehouse_tables else self.staging, table)
+
+    def path(self, name: str) -> str:
+        raise ValueError(f"{name} is read from the catalog; streams need a source folder")
+
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.name(name))
+
+    def get(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = conform(self.spark.table(self.name(name)), ALL_TABLES[name])
+        return self._cache[name]
+
+
+def register_folder(spark: SparkSession, source_dir: str, warehouse: str, staging: str) -> CatalogTables:
+    """Give the Parquet tables of a folder names in two databases, to read them by name.
+
+    The names are views of the files, and are renewed if they exist.
+    """
+    folder, named = Tables(spark, source_dir), CatalogTables(spark, warehouse, staging)
+    for database in (warehouse, staging):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    for table in ALL_TABLES:
+        if folder.has(table):
+            spark.sql(f"CREATE OR REPLACE VIEW {named.name(table)} AS SELECT * FROM parquet.{quoted(folder.path(table))}")
+    return named

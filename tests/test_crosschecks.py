@@ -8,7 +8,6 @@ from decimal import Decimal
 
 from ledgerlink import jobs
 from ledgerlink.plans import crosschecks, payables
-from ledgerlink.sources import read_result
 from tests.test_semantics import FEB, JAN, MAR, frame, log, profile, rows_of
 
 
@@ -64,7 +63,7 @@ def test_double_bookings_ignore_case_and_punctuation(spark):
     assert rows_of(got, "ledger", "history_id", "invoices") == [("history", 1, 2), ("history", 2, 2), ("pending", 1, 2)]
 
 
-def test_creation_file_names_what_is_missing(spark, tmp_path):
+def test_creation_file_names_what_is_missing(spark):
     logs = frame(spark, "portal_log", [log(i, "supplier_request", i) for i in (1, 2, 3)] + [log(4, "erp_supplier", 3)])
     profiles = frame(spark, "worker_profile", [profile(1, 1)])
     bank = spark.createDataFrame([(1, "B", "C", "XQ1", "S")], "freelancer_id long, bank_name string, bic string, iban string, banking_system string")
@@ -74,10 +73,9 @@ def test_creation_file_names_what_is_missing(spark, tmp_path):
     records = crosschecks.erp_supplier_creation_file(logs, profiles, bank, address, documents)
     assert rows_of(records, "freelancer_id", "has_incorporation_doc", "missing") == [
         (1, 1, []), (2, 0, ["profile", "email", "bank_account", "address"])]
-    for _ in range(2):                                            # the second run replaces the first
-        crosschecks.write_creation_file(records, str(tmp_path))
-    assert rows_of(read_result(spark, f"{tmp_path}/complete"), "freelancer_id") == [(1,)]
-    assert rows_of(read_result(spark, f"{tmp_path}/incomplete"), "freelancer_id") == [(2,)]
+    parts = crosschecks.creation_file_parts(records)
+    assert rows_of(parts["complete"], "freelancer_id") == [(1,)]
+    assert rows_of(parts["incomplete"], "freelancer_id") == [(2,)]
 
 
 def test_audit_report_adds_up(spark, sf001, duck_sf001):

@@ -7,13 +7,14 @@ resumes from the checkpoint. The final table must equal the batch result.
 
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlink.plans import invoices, workers
-from ledgerlink.sources import Tables
-from ledgerlink.streaming import daily_activity, erp_current, invoice_reconcile, log_flags
+from ledgerlink.sources import ALL_TABLES, Tables
+from ledgerlink.streaming import daily_activity, erp_current, invoice_reconcile, log_flags, sessions, stalled
 from ledgerlink.streaming.common import run_to_end
 from tests.compare import normalize_rows
 
@@ -123,3 +124,51 @@ def test_changelog_snapshots_keep_latest_values(spark, scratch):
         got = {r["k"]: r["v"] for r in table.read(spark).collect()}
         assert got == expected
     assert sorted(os.listdir(table.snapshot_path)) == ["upto=2", "upto=4", "upto=6"]
+
+
+def test_sessions_stream_joins_sessions_through_late_rows(spark, sf001, scratch):
+    log = Tables(spark, sf001).portal_log
+    staged, files = _split_into_files(spark, log, scratch)
+    watched, table, ck = (os.path.join(scratch, p) for p in ("in", "table", "ck"))
+    _two_runs(lambda: sessions.start_sessions_stream(spark, watched, table, ck, max_files_per_trigger=1), staged, files, watched)
+    times = {}
+    for r in log.where("freelancer_id is not null").select("freelancer_id", "log_id", "created_date", "log_type").distinct().collect():
+        times.setdefault(r[0], []).append((r[2], r[3]))
+    for quiet in (timedelta(days=90), timedelta(days=400)):
+        expected = []
+        for freelancer, rows in times.items():
+            last = None
+            for at, kind in sorted(rows):
+                if last is None or at - last >= quiet:
+                    expected.append([freelancer, at, at, 0, 0, 0])
+                last = expected[-1][2] = at
+                expected[-1][3] += 1
+                expected[-1][4] += kind == "timesheet"
+                expected[-1][5] += kind == "invoice"
+        assert normalize_rows(sessions.read_sessions(spark, table, quiet).collect()) == normalize_rows(expected)
+    with pytest.raises(ValueError):
+        sessions.read_sessions(spark, table, timedelta(hours=3))
+
+
+def test_stalled_report_is_withdrawn_when_a_late_version_disproves_it(spark, scratch):
+    folders = {name: os.path.join(scratch, name) for name in ("history", "pending")}
+
+    def deliver(name, *versions):
+        spec = ALL_TABLES["erp_invoice_history"]
+        rows = [tuple({"valid_from": datetime(2025, 1, day) if day else datetime(2025, 6, 1), "history_id": h, "invoice_id": i,
+                       "version_no": h, "status_code": status, "supplier_id": 7}.get(c) for c in spec.column_names)
+                for h, i, day, status in versions]
+        spark.createDataFrame(rows, spec.schema).write.mode("append").parquet(folders[name])
+
+    def report():
+        run_to_end(stalled.start_stalled_stream(spark, *folders.values(), f"{scratch}/table", f"{scratch}/ck"))
+        return sorted((r.invoice_id, r.stalled_since.day, r.resumed_at) for r in stalled.read_stalled(spark, f"{scratch}/table").collect())
+
+    deliver("history", (1, 1, 1, "20"), (2, 2, 1, "40"), (3, 3, 1, "30"))     # 40: paid
+    deliver("pending", (4, 4, 20, "10"))
+    assert report() == []
+    deliver("pending", (5, None, 0, "10"))                                       # only the clock moves, to June
+    assert report() == [(1, 1, None), (3, 1, None), (4, 20, None)]
+    assert report() == [(1, 1, None), (3, 1, None), (4, 20, None)]               # a restart repeats nothing
+    deliver("history", (6, 1, 0, "20"), (7, 3, 15, "95"))                        # 3 was cancelled in time
+    assert report() == [(1, 1, datetime(2025, 6, 1)), (4, 20, None)]
