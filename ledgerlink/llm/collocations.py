@@ -2,8 +2,9 @@
 
 Only the longest windows are counted: each word with the two that follow it in its piece
 of text, padded at the end. Every shorter phrase is the start of exactly those windows that
-begin with it, so ROLLUP sums the window counts over ever shorter prefixes and no second
-pass over the texts is needed.
+begin with it, so its count is a sum of window counts over a shorter prefix, and no second
+pass over the texts is needed. Windows are shuffled once, by their first two words: pairs
+add up where they are, and ROLLUP sums the pairs over first words and languages.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerlink.llm.tables import stored
 
-WORDS_AT_ONCE = 2**20  # word numbers fit in 21 bits, three of them in one integer
-TEXT_AT_ONCE = 2**23
+WORDS_AT_ONCE = 2**19  # word numbers fit in 21 bits, three of them in one integer
+TEXT_AT_ONCE = 2**22
+ROWS_AT_ONCE = 2**16
 PARTS = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -30,10 +32,10 @@ _INSIDE = ~_BREAK
 _INSIDE[list(b" \t")] = False
 
 
-def window_counts(text: str) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The distinct windows of a text, three words joined by spaces, and their counts.
+def window_counts(text: str) -> Iterator[tuple[pa.Array, pa.Array, pa.Array]]:
+    """The distinct windows of a text: two words joined by a space, the third, the count.
 
-    Windows at the end of a piece of text are padded with nothing and so have fewer words.
+    At the end of a piece of text the third word is null, and the second missing.
     """
     data = _LOWER[np.frombuffer(text.encode("utf-8"), dtype=np.uint8)]
     inside = np.zeros(len(data) + 2, dtype=bool)
@@ -61,16 +63,15 @@ def window_counts(text: str) -> Iterator[tuple[pa.Array, np.ndarray]]:
         for shift in (42, 21, 0):
             word = (windows >> shift) & (2**21 - 1)
             columns.append(words.dictionary.take(pa.array(word - 1, mask=word == 0)))
-        yield pc.binary_join_element_wise(*columns, " ", null_handling="skip"), counts
+        yield pc.binary_join_element_wise(*columns[:2], " ", null_handling="skip"), columns[2], pa.array(counts, pa.int64())
 
 
 def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(lang: str, texts: list[str]) -> Iterator[pa.RecordBatch]:
-        for windows, counts in window_counts("\n".join(texts)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(pa.scalar(lang, pa.string()), len(counts)), windows, pa.array(counts, pa.int64())],
-                names=["lang", "phrase", "n"],
-            )
+        for windows in window_counts("\n".join(texts)):
+            langs = pa.repeat(pa.scalar(lang, pa.string()), len(windows[0]))
+            table = pa.table([langs, *windows], names=["lang", "pair", "third", "n"])
+            yield from table.to_batches(max_chunksize=ROWS_AT_ONCE)
 
     waiting: dict[str, list[str]] = {}
     size: dict[str, int] = {}
@@ -93,25 +94,31 @@ def phrase_counts(docs: DataFrame, least: int = 10, lang_col: str = "lang", text
     """
     langs = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
     windows = docs.select(langs.alias("lang"), F.col(text_col).alias("text")).mapInArrow(
-        _count_windows, "lang string, phrase string, n long"
+        _count_windows, "lang string, pair string, third string, n long"
     )
-    longest = windows.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    one, two = (F.substring_index("phrase", " ", size) for size in (1, 2))
-    # rare windows count for their first words only, so they merge before they are shuffled again
-    frequent = F.when((F.col("n") >= least) & (F.col("phrase") != two), F.col("phrase"))
-    sums = longest.select("lang", one.alias("one"), two.alias("two"), frequent.alias("three"), "n").rollup(
-        "lang", "one", "two", "three"
-    ).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
-    words = (
-        F.when((F.col("level") == 0) & F.col("three").isNotNull(), 3)
-        .when((F.col("level") == 1) & (F.col("one") != F.col("two")), 2)
-        .when(F.col("level") == 3, 1)
-        .when(F.col("level") == 7, 0)
+    longest = windows.repartition("lang", "pair").groupBy("lang", "pair", "third").agg(F.sum("n").alias("n"))
+    # every window counts for its pair (a null third word), frequent ones for themselves too
+    none = F.lit(None).cast("string")
+    is_frequent = F.col("third").isNotNull() & (F.col("n") >= least)
+    counted = longest.select(
+        "lang", "pair", F.explode(F.when(is_frequent, F.array("third", none)).otherwise(F.array(none))).alias("third"), "n"
     )
+    pairs = counted.groupBy("lang", "pair", "third").agg(F.sum("n").alias("n"))
+    one = F.substring_index("pair", " ", 1)
+    is_pair = F.col("third").isNull()
+    phrase = F.when(~is_pair, F.concat_ws(" ", "pair", "third")).when((F.col("n") >= least) & (F.col("pair") != one), F.col("pair"))
+    sums = pairs.select(
+        "lang", one.alias("one"), phrase.alias("phrase"), "n", F.when(is_pair, F.col("n")).otherwise(0).alias("starts")
+    ).rollup("lang", "one", "phrase").agg(F.sum("n").alias("n"), F.sum("starts").alias("starts"), F.grouping_id().alias("level"))
+    level = F.col("level")
     return stored(
-        sums.withColumn("words", words)
-        .where(F.col("words").isNotNull() & ((F.col("words") == 0) | (F.col("n") >= least)))
-        .select("lang", "words", F.coalesce("three", "two", "one").alias("phrase"), "n")
+        sums.where((level == 0) & F.col("phrase").isNotNull() | (level == 1) & (F.col("starts") >= least) | (level == 3))
+        .select(
+            "lang",
+            F.when(level == 0, F.size(F.split("phrase", " "))).when(level == 1, 1).otherwise(0).alias("words"),
+            F.coalesce("phrase", "one").alias("phrase"),
+            F.when(level == 0, F.col("n")).otherwise(F.col("starts")).alias("n"),
+        )
     )
 
 

@@ -89,9 +89,9 @@ def test_windows_are_whole_where_a_text_is_cut(monkeypatch):
     text = "a b c a b. c a b c\n" * 9
     def total():
         sums = Counter()
-        for windows, counts in collocations.window_counts(text):
-            for window, n in zip(windows.to_pylist(), counts):
-                sums[window] += int(n)
+        for columns in collocations.window_counts(text):
+            for *window, n in zip(*(c.to_pylist() for c in columns)):
+                sums[tuple(window)] += n
         return sums
     whole = total()
     monkeypatch.setattr(collocations, "WORDS_AT_ONCE", 4)
