@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerlink.llm.tables import stored
 
-WORDS_AT_ONCE = 2**19  # word numbers fit in 21 bits, three of them in one integer
-TEXT_AT_ONCE = 2**22
+WORDS_AT_ONCE = 3 * 2**19  # word numbers fit in 21 bits, three of them in one integer
+TEXT_AT_ONCE = 2**23
 ROWS_AT_ONCE = 2**16
 PARTS = 64
 
