@@ -96,7 +96,7 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document, learned from the labelled ones outside the held-out fold."""
-    docs = _documents(spark, folder)
+    docs = _documents(spark, folder).select("doc_id", "text")  # other columns may share a name with the labels
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
     model = quality.train(docs.join(labels.where(~quality.in_fold(F.col("doc_id"))), "doc_id"))
     scored = docs.select("doc_id", quality.score(F.col("text"), model).alias("score"))

@@ -272,6 +272,13 @@ def test_quality_on_held_out_texts(spark, nothing):
     assert empty.score(np.array([quality.measure(None), quality.measure("")])).tolist() == [0.5, 0.5]
 
 
+def test_quality_ignores_other_columns_of_documents(spark, tmp_path):
+    rows = [(i, f"{'good words here' if i % 2 else 'zz 9 zz'} {i}", "clash") for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string, quality string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert queries.text_quality(spark, str(tmp_path)).count() == 60
+
+
 def test_license_notices(spark, docs, nothing):
     text = "Intro.\nlicensed under the   Apache License,\nversion 2.0 and more. Released under the fine MIT License. under the"
     table = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "the license of the version")], "doc_id long, text string")
