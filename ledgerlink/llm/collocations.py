@@ -105,19 +105,23 @@ def phrase_counts(docs: DataFrame, least: int = 10, lang_col: str = "lang", text
     )
     pairs = counted.groupBy("lang", "pair", "third").agg(F.sum("n").alias("n"))
     one = F.substring_index("pair", " ", 1)
-    is_pair = F.col("third").isNull()
-    phrase = F.when(~is_pair, F.concat_ws(" ", "pair", "third")).when((F.col("n") >= least) & (F.col("pair") != one), F.col("pair"))
-    sums = pairs.select(
-        "lang", one.alias("one"), phrase.alias("phrase"), "n", F.when(is_pair, F.col("n")).otherwise(0).alias("starts")
-    ).rollup("lang", "one", "phrase").agg(F.sum("n").alias("n"), F.sum("starts").alias("starts"), F.grouping_id().alias("level"))
+    is_frequent_pair = (F.col("n") >= least) & (F.col("pair") != one)
+    # a pair counts for its first word, and a frequent phrase for itself
+    prefixes = pairs.withColumn("phrase", F.explode(
+        F.when(F.col("third").isNotNull(), F.array(F.concat_ws(" ", "pair", "third")))
+        .when(is_frequent_pair, F.array("pair", one)).otherwise(F.array(one))
+    ))
+    is_word = ~F.contains("phrase", F.lit(" "))
+    sums = prefixes.withColumn("words", F.when(is_word, F.col("n")).otherwise(0)).rollup("lang", "phrase").agg(
+        F.sum("n").alias("n"), F.sum("words").alias("all"), F.grouping_id().alias("level")
+    )
     level = F.col("level")
     return stored(
-        sums.where((level == 0) & F.col("phrase").isNotNull() | (level == 1) & (F.col("starts") >= least) | (level == 3))
-        .select(
+        sums.where((level == 0) & (F.col("n") >= least) | (level == 1)).select(
             "lang",
-            F.when(level == 0, F.size(F.split("phrase", " "))).when(level == 1, 1).otherwise(0).alias("words"),
-            F.coalesce("phrase", "one").alias("phrase"),
-            F.when(level == 0, F.col("n")).otherwise(F.col("starts")).alias("n"),
+            F.when(level == 0, F.size(F.split("phrase", " "))).otherwise(0).alias("words"),
+            "phrase",
+            F.when(level == 0, F.col("n")).otherwise(F.col("all")).alias("n"),
         )
     )
 
