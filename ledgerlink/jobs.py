@@ -10,16 +10,19 @@ command line in ``ledgerlink.__main__``.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlink.config import DEFAULT_SETTINGS, Settings
 from ledgerlink.plans import (
-    audits, crosschecks, features, graphs, history, invoices, linking, models, payables, reports, sketches, validation, workers,
+    audits, crosschecks, features, graphs, history, incremental, invoices, linking, models, pairing, payables, reports, sketches,
+    validation, workers,
 )
-from ledgerlink.session import state_folder
+from ledgerlink.session import checkpoint_root, state_folder
 from ledgerlink.sources import Tables, publish, register_folder
 from ledgerlink.sources.sinks import quoted
 from ledgerlink.streaming import daily_activity, erp_current, invoice_reconcile, log_flags, sessions, stalled
@@ -265,6 +268,10 @@ def _master(t: Tables, settings: Settings) -> DataFrame:
     )
 
 
+def _bank(t: Tables, settings: Settings) -> DataFrame:
+    return features.latest_bank_account(t.bank_account, t.internal_record, t.hr_worker, t.code_lookup, settings)
+
+
 def _reconciliation(t: Tables, settings: Settings) -> DataFrame:
     return invoices.reconciliation_rows(t.portal_invoice, t.portal_log, t.erp_invoice_history, t.code_lookup, settings)
 
@@ -462,6 +469,17 @@ def duplicate_erp_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     return payables.duplicate_erp_bookings(t.erp_invoice_history, t.erp_invoice_pending, t.portal_log)
 
 
+def payment_release_check(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    t = _t(spark, source_dir)
+    return payables.payment_release_check(
+        payables.latest_bookings(t.erp_invoice_history, t.erp_invoice_pending), t.code_lookup,
+        linking.supplier_owners(t.portal_log), _bank(t, settings),
+        audits.shared_bank_accounts(t.bank_account, t.internal_record),
+        payables.duplicate_erp_bookings(t.erp_invoice_history, t.erp_invoice_pending, t.portal_log),
+        t.portal_invoice, reports.portal_keys(t.portal_invoice, t.portal_log), settings,
+    )
+
+
 # --- checks across systems ------------------------------------------------
 
 def activity_invoice_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -506,6 +524,35 @@ def invoice_supplier_in_force(spark: SparkSession, source_dir: str) -> DataFrame
     return linking.invoice_supplier_in_force(t.portal_invoice, t.portal_log, t.erp_invoice_history)
 
 
+def invoice_pairing(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return pairing.invoice_pairing(t.portal_invoice, t.portal_log, t.erp_invoice_history, t.erp_invoice_pending)
+
+
+# --- changes and measures over time -----------------------------------------
+
+def reconciliation_changes(
+    spark: SparkSession, source_dir: str, since: datetime = datetime(2026, 1, 1), settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Reconcile what had arrived before ``since``, bring that up to date, and return what changed."""
+    t = _t(spark, source_dir)
+    moment = F.lit(since.isoformat()).cast("timestamp_ntz")
+    now = incremental.Inputs(t.portal_invoice, t.portal_log, t.erp_invoice_history, t.code_lookup)
+    earlier = incremental.Inputs(
+        t.portal_invoice.where(F.col("created_date") < moment), t.portal_log.where(F.col("ingested_at") < moment),
+        t.erp_invoice_history.where(F.col("valid_from") < moment), t.code_lookup,
+    )
+    place = f"{checkpoint_root(spark).rstrip('/')}/reconciliation-{uuid.uuid4().hex}"
+    incremental.keep(earlier, f"{place}/earlier", settings)
+    return incremental.update(now, f"{place}/earlier", f"{place}/now", settings)
+
+
+def audit_measures_by_month(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    t = _t(spark, source_dir)
+    status = reports.with_match_status(t.portal_invoice, t.portal_log, t.erp_invoice_history)
+    return reports.audit_measures_by_month(status, _reconciliation(t, settings), t.worker_profile)
+
+
 # --- published tables -------------------------------------------------------
 
 AUDIT_TABLES = {"worker_master": "freelancer_id", "profile_features": "freelancer_id", "invoice_reconciliation": "portal_invoice_id"}
@@ -536,5 +583,6 @@ def audit_tables_refresh(
 
 PARTS: dict[str, Callable[[SparkSession, str | Tables], dict[str, DataFrame]]] = {
     "erp_supplier_creation_file": lambda spark, source: crosschecks.creation_file_parts(erp_supplier_creation_file(spark, source)),
+    "payment_release_check": lambda spark, source: payables.payment_file_parts(payment_release_check(spark, source)),
     "raw_input_validation": lambda spark, source: validation.quarantine(_t(spark, source)),
 }

@@ -214,8 +214,12 @@ def reconciliation_rows(
 ) -> DataFrame:
     """The 23 reconciliation columns, unsorted."""
     matched = matched_invoices(portal_invoice, portal_log, erp_invoice_history, settings.invoice_number_collation)
-    decoded = decode_status(matched, code_lookup, settings)
-    return decoded.select(
+    return lay_out(matched, code_lookup, settings)
+
+
+def lay_out(matched: DataFrame, code_lookup: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Matched invoices with their status labels, in the columns of the reconciliation."""
+    return decode_status(matched, code_lookup, settings).select(
         "erp_invoice_number", "portal_invoice_id", "erp_technical_invoice_id", FID,
         "mapped_supplier_id", "erp_actual_supplier_id", "supplier_sync_date",
         "supplier_last_update", "erp_invoice_code",

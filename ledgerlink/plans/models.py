@@ -32,7 +32,7 @@ from ledgerlink.plans import invoices as inv
 FID = "freelancer_id"
 REJECTED_STATUS = "90"
 
-
+PREDICTED = "portal_invoice_id long, rejected int, rejection_probability double, predicted_rejected int, heldout_auc double"
 LOG_FEATURES = ["supplier_ids", "supplier_requests", "documents", "log_rows"]
 
 
@@ -112,10 +112,15 @@ def invoice_rejection_model(
     erp_invoice_history: DataFrame,
     worker_profile: DataFrame,
 ) -> DataFrame:
-    """Held-out invoices with their rejection probability and the model's held-out AUC."""
+    """Held-out invoices with their rejection probability and the model's held-out AUC.
+
+    Without invoices on several days there is nothing to hold out, and the result is empty.
+    """
     rows = cut(rejection_training_rows(portal_invoice, portal_log, erp_invoice_history, worker_profile))
     test_mask = _latest_days(rows)
     train, test = rows.where(~test_mask), rows.where(test_mask)
+    if train.isEmpty() or test.isEmpty():
+        return rows.sparkSession.createDataFrame([], PREDICTED)
     categorical = ["portal_status", "agreement", "unit"]
     numeric = ["is_draft", "entry_lag_days", "invoice_month", "padded_number", *LOG_FEATURES]
     stages = [
@@ -174,13 +179,19 @@ def payment_delay_model(
 
     Trained on paid versions (those received last held out); the output lists every
     open active version with its forecast, plus the held-out mean absolute error of
-    the model and of always predicting the training mean.
+    the model and of always predicting the training mean. Forecasts are null if no version
+    is paid yet, errors if none can be held out.
     """
     rows = cut(payment_training_rows(erp_invoice_history, portal_invoice, worker_profile))
     paid = rows.where(F.col("payment_date").isNotNull())
     open_rows = rows.where(F.col("payment_date").isNull())
     test_mask = _latest_days(paid)
     train, test = paid.where(~test_mask), paid.where(test_mask)
+    if train.isEmpty():
+        unknown = F.lit(None).cast("double")
+        return open_rows.select(
+            "history_id", "supplier_id", *(unknown.alias(c) for c in ("forecast_days_to_payment", "heldout_mae", "baseline_mae"))
+        )
     categorical = ["currency", "agreement", "unit"]
     numeric = ["log_amount", "terms_days", "received_month", "received_weekday", "transit_days"]
     # a tree needs a bin for each category, and one for those that it hasn't seen
@@ -200,6 +211,6 @@ def payment_delay_model(
     return forecast.select(
         "history_id", "supplier_id",
         F.col("prediction").alias("forecast_days_to_payment"),
-        F.lit(float(errors["mae"])).alias("heldout_mae"),
-        F.lit(float(errors["baseline_mae"])).alias("baseline_mae"),
+        F.lit(errors["mae"]).cast("double").alias("heldout_mae"),
+        F.lit(errors["baseline_mae"]).cast("double").alias("baseline_mae"),
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerlink import config as C
 from ledgerlink.config import DEFAULT_SETTINGS, Settings
-from ledgerlink.operators import code_domain, latest_per_key
+from ledgerlink.functions import normalize_iban
+from ledgerlink.operators import code_domain, latest_per_key, left_join_spread
 from ledgerlink.plans.reports import portal_keys
 
 FID = "freelancer_id"
@@ -27,6 +28,14 @@ def both_ledgers(erp_invoice_history: DataFrame, erp_invoice_pending: DataFrame)
     )
 
 
+def latest_bookings(erp_invoice_history: DataFrame, erp_invoice_pending: DataFrame) -> DataFrame:
+    """The latest version of each invoice id over both ledgers, active or not."""
+    return latest_per_key(
+        both_ledgers(erp_invoice_history, erp_invoice_pending).where(F.col("invoice_id").isNotNull()),
+        "invoice_id", [F.desc("version_no"), F.desc("history_id"), F.desc("ledger")],
+    )
+
+
 def unpaid_approved_invoices(
     portal_invoice: DataFrame,
     portal_log: DataFrame,
@@ -153,3 +162,57 @@ def duplicate_erp_bookings(
         FID, "ledger", "history_id", "invoice_id", "supplier_id", "supplier_invoice_number",
         "total_amount_incl_tax", "currency_id", "payment_date", "invoices",
     )
+
+
+def payment_release_check(
+    bookings: DataFrame,
+    code_lookup: DataFrame,
+    owners: DataFrame,
+    bank: DataFrame,
+    shared_accounts: DataFrame,
+    duplicates: DataFrame,
+    portal_invoice: DataFrame,
+    reached: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Approved unpaid ERP invoices with their payee's account and every reason to hold them.
+
+    ``bookings`` are the latest versions of all invoices, ``owners`` the freelancers of each
+    supplier id, ``bank`` their latest accounts, ``reached`` the (number, supplier) pairs
+    that portal invoices lead to. A supplier id of several freelancers names no payee.
+    """
+    approved = code_domain(code_lookup, settings.invoice_status_domain, "status_code").where(F.col("label") == "Approved")
+    due = bookings.where((F.col("active") == 1) & F.col("payment_date").isNull()).join(approved, "status_code", "left_semi")
+    payee = owners.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("__owners"), F.min(FID).alias(FID)).where("__owners = 1")
+
+    def marks(rows: DataFrame, column: str, key: str, mark: str) -> DataFrame:
+        return rows.where(F.col(column).isNotNull()).select(F.col(column).alias(key)).distinct().withColumn(mark, F.lit(True))
+
+    accounts = bank.where(F.col(FID).isNotNull()).select(F.col(FID).alias("__payee"), "bic", "iban")
+    paid_to = left_join_spread(due.join(payee.drop("__owners"), "supplier_id", "left"), accounts, [(FID, "__payee")], "invoice_id")
+    checked = left_join_spread(
+        paid_to.withColumn("__account", normalize_iban("iban")), marks(shared_accounts, "iban", "__shared_iban", "__shared"),
+        [("__account", "__shared_iban")], "invoice_id",
+    )
+    checked = (
+        checked.join(marks(duplicates, "invoice_id", "invoice_id", "__twice"), "invoice_id", "left")
+        .join(marks(portal_invoice, "erp_technical_invoice_id", "invoice_id", "__by_id"), "invoice_id", "left")
+        .join(reached.withColumn("__by_number", F.lit(True)), ["supplier_id", "supplier_invoice_number"], "left")
+    )
+    holds = {
+        "payee": F.col(FID).isNull(),
+        "bank_account": F.coalesce("iban", F.lit("")).rlike(r"(?U)\A\s*\z"),
+        "shared_account": F.col("__shared").isNotNull(),
+        "duplicate": F.col("__twice").isNotNull(),
+        "not_in_portal": F.col("__by_id").isNull() & F.col("__by_number").isNull(),
+    }
+    return checked.select(
+        "invoice_id", "supplier_id", FID, "supplier_invoice_number", "due_date", "total_amount_incl_tax", "currency_id", "bic", "iban",
+        F.array_compact(F.array(*(F.when(test, F.lit(name)) for name, test in holds.items()))).alias("holds"),
+    )
+
+
+def payment_file_parts(checked: DataFrame) -> dict[str, DataFrame]:
+    """Invoices free to pay, and those held back with their reasons."""
+    free = F.size("holds") == 0
+    return {"payments": checked.where(free).drop("holds"), "held": checked.where(~free)}

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlink import config as C
 from ledgerlink.config import DEFAULT_SETTINGS
 from ledgerlink.functions import day_diff, flag
-from ledgerlink.operators import left_join_spread
+from ledgerlink.operators import latest_by_end_time, left_join_spread
 from ledgerlink.plans import invoices as inv
 from ledgerlink.plans.workers import FLAG_NAMES
 
@@ -326,3 +326,43 @@ __all__ = [
     "invoice_aging_buckets", "invoice_audit_sample", "stratified_sample",
     "duplicate_invoice_submissions", "supplier_sync_lag",
 ]
+
+
+def audit_measures_by_month(
+    match_status: DataFrame, reconciliation: DataFrame, worker_profile: DataFrame
+) -> DataFrame:
+    """Invoices per business unit and month, with shares found and paid, and comparisons.
+
+    Takes the portal invoices with their match status, and the reconciliation. Drafts don't
+    count. A unit has every month from its first to its last invoice; invoices of
+    freelancers without a profile form a unit of their own.
+    """
+    units = latest_by_end_time(worker_profile.where(F.col(FID).isNotNull())).select(
+        F.col(FID).alias("__worker"), F.upper(F.trim("business_unit")).alias("business_unit")
+    )
+    paid = reconciliation.where(F.col("erp_payment_date").isNotNull()).select("portal_invoice_id").distinct().withColumn("paid", F.lit(1))
+    entered = match_status.where(~F.col("is_draft").eqNullSafe(1)).select(
+        "portal_invoice_id", FID, F.trunc(F.to_date(F.coalesce("invoice_date", "created_date")), "month").alias("entered"),
+        flag(F.col("match_status").isin("matched", "multiple_active")).alias("matched"),
+    )
+    counts = ["invoices", "matched_invoices", "paid_invoices"]
+    monthly = (
+        left_join_spread(entered.join(paid, "portal_invoice_id", "left"), units, [(FID, "__worker")], "portal_invoice_id")
+        .groupBy("business_unit", "entered")
+        .agg(F.count(F.lit(1)).alias("invoices"), F.sum("matched").alias("matched_invoices"), F.count("paid").alias("paid_invoices"))
+    )
+    # from here on a unit has one row a month at most
+    following = F.lead("entered").over(Window.partitionBy("business_unit").orderBy("entered"))
+    until = F.coalesce(F.add_months(following, -1), F.col("entered"))
+    every_month = monthly.withColumn("until", until).withColumn("month", F.explode(F.sequence("entered", "until", F.expr("interval 1 month"))))
+    filled = every_month.select(
+        "business_unit", "month", *(F.when(F.col("month") == F.col("entered"), F.col(c)).otherwise(0).alias(c) for c in counts)
+    )
+    this_year = Window.partitionBy("business_unit", F.year("month")).orderBy("month")
+    by_month = Window.partitionBy("business_unit").orderBy("month")
+    return filled.select(
+        "business_unit", "month", *counts,
+        *(F.try_divide(f"{kind}_invoices", "invoices").alias(f"{kind}_share") for kind in ("matched", "paid")),
+        F.sum("invoices").over(this_year).alias("invoices_to_date"), F.sum("matched_invoices").over(this_year).alias("matched_to_date"),
+        F.coalesce(F.lag("invoices", 12).over(by_month), F.lit(0)).alias("invoices_last_year"),
+    )

@@ -91,3 +91,24 @@ def test_later_facts_do_not_change_features(spark):
     (row,) = features([], [])
     assert (row.supplier_ids, row.documents, row.log_rows, row.unit) == (1, 1, 2, "A")
     assert features(late, second) == [row]
+
+
+def test_models_without_rows_to_learn_from(spark):
+    # Made-up ledger rows: first none, then one open invoice, then a paid one too.
+    day = datetime(2024, 1, 1)
+    invoices, logs, profiles = (_frame(spark, t, []) for t in ("portal_invoice", "portal_log", "worker_profile"))
+
+    def version(key, paid):
+        return dict(history_id=key, invoice_id=key, version_no=1, supplier_id=7, status_code="30", received_date=day, due_date=day,
+                    payment_date=paid, active=1, valid_from=day)
+
+    def forecasts(rows):
+        found = models.payment_delay_model(_frame(spark, "erp_invoice_history", rows), invoices, profiles)
+        assert found.columns == ["history_id", "supplier_id", "forecast_days_to_payment", "heldout_mae", "baseline_mae"]
+        return [tuple(r) for r in found.collect()]
+
+    rejections = models.invoice_rejection_model(invoices, logs, _frame(spark, "erp_invoice_history", []), profiles)
+    assert rejections.columns[0] == "portal_invoice_id" and rejections.isEmpty()
+    assert forecasts([]) == []
+    assert forecasts([version(1, None)]) == [(1, 7, None, None, None)]
+    assert forecasts([version(1, None), version(2, day + timedelta(days=3)), version(3, day + timedelta(days=3))]) == [(1, 7, 3.0, None, None)]
