@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 
 def content_hash(text: Column) -> Column:
@@ -53,11 +54,12 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     The row with the smallest (``keep="largest"``: largest) id stays; a null id only if
     no other has the text, and among rows that share the id the first by their other
-    columns. A null text counts as empty.
+    columns. A null text counts as empty. Columns may hold maps, though not inside others.
     """
     chosen = {"smallest": F.min, "largest": F.max}[keep]
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
+    maps = {f.name for f in docs.schema if isinstance(f.dataType, MapType)}  # have no order, but their entries do
+    rest = [F.map_entries(f"`{c}`") if c in maps else F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
     has_id = F.col(id_col).isNull() if keep == "smallest" else F.col(id_col).isNotNull()
     row = F.struct(has_id.alias("0"), F.col(id_col).alias("1"), F.col(text_col).isNull().alias("2"), *(
         c.alias(str(i)) for i, c in enumerate(rest, 3)
@@ -69,6 +71,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return kept.select(*(
         F.col("row.`1`").alias(c) if c == id_col
         else F.when(~F.col("row.`2`"), F.col("text")).alias(c) if c == text_col
+        else F.map_from_entries(f"row.`{next(fields)}`").alias(c) if c in maps
         else F.col(f"row.`{next(fields)}`").alias(c)
         for c in docs.columns
     ))

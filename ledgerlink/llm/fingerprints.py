@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,17 +85,22 @@ def with_next(docs: DataFrame, ranges: int, id_col: str, text_col: str) -> DataF
     """
     least = -(2**63)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(least)).alias("key"), F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    bounds = sorted(set(rows.approxQuantile("key", [i / ranges for i in range(1, ranges)], 0.2 / ranges))) if ranges > 1 else []
-    edges = F.array(*(F.lit(int(b)) for b in bounds)).cast("array<long>")
-    part = F.size(F.filter(edges, lambda b: b <= F.col("key"))) if bounds else F.lit(0)
-    rows = rows.withColumn("part", part.cast("int"))
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = np.array(sorted(set(rows.approxQuantile("key", shares, 0.2 / ranges))) if shares else [], dtype=np.float64)
+
+    @F.pandas_udf("int")
+    def part_of(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, keys.to_numpy(), side="right"))
+
+    rows = rows.withColumn("part", part_of("key"))
     firsts = sorted((r["part"], r["first"]) for r in rows.groupBy("part").agg(F.min("key").alias("first")).collect())
     if not firsts:
         return rows.select("part", F.lit(False).alias("extra"), "id", "text")
-    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}  # the first one closes the last range
-    previous = F.coalesce(*(F.when(F.col("key") == F.lit(k), F.lit(v)) for k, v in before.items()))
-    extra = rows.where(F.col("key").isin(list(before))).withColumn("part", previous)
-    both = rows.withColumn("extra", F.lit(False)).unionByName(extra.withColumn("extra", F.lit(True)))
+    # each range is closed by the first document of the next one, the last range by the table's first
+    closing = [(firsts[i - 1][0], first) for i, (_, first) in enumerate(firsts)]
+    closing = docs.sparkSession.createDataFrame(closing, "part int, key long")
+    extra = rows.drop("part").join(F.broadcast(closing), "key").withColumn("extra", F.lit(True))
+    both = rows.withColumn("extra", F.lit(False)).unionByName(extra)
     return both.repartitionById(ranges, "part").sortWithinPartitions("part", "extra", "key", "text").select("part", "extra", "id", "text")
 
 
