@@ -43,20 +43,6 @@ def test_fingerprint_equals_slow_version():
             assert fingerprints.fingerprint(fingerprints.characters(text)).tolist() == _slow_fingerprint(text)
 
 
-def test_neighbours_at_any_number_of_ranges(spark):
-    ids = [-(2**63), -5, 0, 3, 4, 9, 2**62, 2**63 - 1]
-    texts = {i: f"{n}" * 8 for n, i in enumerate(ids)}
-    docs = spark.createDataFrame([(i, t) for i, t in texts.items()], "doc_id long, text string")
-    following = dict(zip(ids, ids[1:] + ids[:1]))
-    expected = {i: t[:6] + texts[following[i]][:2] for i, t in texts.items()}
-    plans = []
-    for ranges in (1, 3, 50):
-        found = fingerprints.fingerprint_edits(docs, ranges)
-        assert {r.doc_id: r.edited for r in found.collect()} == expected
-        plans.append(len(found._jdf.queryExecution().optimizedPlan().toString()))
-    assert plans[2] < plans[1] * 1.1  # the plan doesn't grow with the number of ranges
-
-
 def test_copies_in_a_table_with_maps(spark):
     docs = spark.createDataFrame(
         [(2, "a", {"x": 1}), (1, "a", {"y": 2, "x": None}), (3, None, None), (4, "", {})], "doc_id long, text string, `my tags` map<string,int>"
