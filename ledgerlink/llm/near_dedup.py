@@ -8,13 +8,16 @@ agree in a whole band are candidates.
 Groups of candidates can be as large as a third of all documents, so their pairs are
 never listed. Each group is compared with its most typical member, the one that shares
 the most bands with others, which links nearly all of it. Members that this leaves out
-are compared with the rest of the group in blocks, by how each differs from the typical
-member. So no link between two candidates is lost.
+are compared with the rest of the group by how each differs from the typical member. In
+a large group, only those are compared that share one of their rarer differences; they
+form groups of their own, which are treated alike. So no link between two candidates is
+lost, and form letters that are all somewhat alike don't meet in pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -27,7 +30,9 @@ from ledgerlink.operators.graph import connected_components, cut
 
 REGISTERS = 96
 MANTISSA = 10
-BLOCK = 1000
+BLOCK = 1000  # members that are compared at a time,
+BLOCK_SHINGLES = 4_000_000  # and how many differences they may have together
+LEVELS = 4
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, (2, REGISTERS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -79,14 +84,18 @@ def _sketches(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFr
     )
 
 
-def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """``hub, id``: each group's typical member with every member, itself included.
+def _sharing_a_band(sets: DataFrame) -> DataFrame:
+    """``key, id, members``: the groups of sets that agree in a band, and their sizes."""
+    banded = sets.select("id", F.posexplode("bands").alias("band", "value")).select("id", F.xxhash64("band", "value").alias("key"))
+    return banded.join(banded.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "key")
+
+
+def _candidates(sets: DataFrame, shared: DataFrame, similarity: float) -> DataFrame:
+    """``hub, id``: the typical member of each group of ``shared`` with every member, itself included.
 
     A pair that is alone in its group and far from alike by its sketches is left out:
     five standard deviations below the asked similarity.
     """
-    banded = sets.select("id", F.posexplode("bands").alias("band", "value")).select("id", F.xxhash64("band", "value").alias("key"))
-    shared = cut(banded.join(banded.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "key"))
     typical = shared.groupBy("id").agg(F.sum("members").alias("links"))
     hubs = shared.join(typical, "id").groupBy("key").agg(F.max(F.struct("links", (-F.col("id")).alias("id"))).alias("hub"))
     pairs = shared.join(hubs, "key").select((-F.col("hub.id")).alias("hub"), "id").distinct()
@@ -102,48 +111,90 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     return likely.join(groups.where("members > 2 or near > 0").select("hub"), "hub").select("hub", "id")
 
 
+def _with_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the members' texts; large groups are dealt into ``parts``."""
+    parts = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    dealt = pairs.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    return docs.join(dealt, "id")
+
+
 def _compare_with_hub(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """``hub, id, size, linked, differences``: the shingles that only one of the two has."""
+    """``hub, base, id, size, linked, differences``: the shingles that only one of the two has.
+
+    Those that the hub lacks come first, as they are the rarer ones in the group. ``base``
+    tells the hub's texts apart if its id is repeated.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, hub_set = None, None
         for batch in batches:
             sizes, linked, differences = [], [], []
-            for key, text, hub_text in zip(*(batch.column(c) for c in ("hub", "text", "hub_text"))):
+            for key, text, hub_text in zip(*(batch.column(c) for c in ("base", "text", "hub_text"))):
                 if hub is None or hub[0] != key or hub[1] != hub_text:
                     hub, hub_set = (key, hub_text), shingle_set(hub_text.as_py(), words)
                 own = shingle_set(text.as_py(), words)
                 only = np.setxor1d(own, hub_set, assume_unique=True)
                 common = (len(own) + len(hub_set) - len(only)) // 2
+                of_hub = np.isin(only, hub_set, assume_unique=True)
                 sizes.append(len(own))
                 linked.append(bool(_similar(common, len(own), len(hub_set), percent)))
-                differences.append(only.tobytes())
+                differences.append(np.concatenate((only[~of_hub], only[of_hub])).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("hub"), batch.column("id"), pa.array(sizes, pa.int64()), pa.array(linked), pa.array(differences, pa.binary())],
-                names=["hub", "id", "size", "linked", "differences"],
+                [*(batch.column(c) for c in ("hub", "base", "id")), pa.array(sizes, pa.int64()), pa.array(linked, pa.bool_()),
+                 pa.array(differences, pa.list_(pa.int64()))],
+                names=["hub", "base", "id", "size", "linked", "differences"],
             )
 
-    hubs = texts.where("hub = id").select("hub", F.col("text").alias("hub_text"))
-    return texts.join(hubs, "hub").mapInArrow(run, "hub long, id long, size long, linked boolean, differences binary")
+    hubs = texts.where("hub = id").select(
+        "hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.xxhash64("text").alias("base"),
+        F.col("text").alias("hub_text"),
+    )
+    return texts.join(hubs, ["hub", "part"]).select("hub", "base", "id", "text", "hub_text").mapInArrow(
+        run, "hub long, base long, id long, size long, linked boolean, differences array<long>"
+    )
+
 
+def _open_groups(compared: DataFrame) -> DataFrame:
+    """Groups with members that are not linked to their hub, and how many ``blocks`` they fill."""
+    return compared.groupBy("hub", "base").agg(
+        F.count(F.lit(1)).alias("members"), F.sum((~F.col("linked")).cast("int")).alias("open"),
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum(F.size("differences")) / BLOCK_SHINGLES)).alias("blocks"),
+    ).where("open > 0 and members > 2").select("hub", "base", "blocks")
 
-def _links_of_rest(compared: DataFrame, percent: int) -> DataFrame:
+
+def _sharing_a_difference(compared: DataFrame, percent: int) -> DataFrame:
+    """``key, id, members``: smaller groups that hold every link which the hubs leave out.
+
+    Linked texts of ``n`` shingles and more differ in at most ``reach = n * (100 - percent)
+    / percent`` of them, and so do their differences to a common hub. If both list their
+    differences in one order, the first ``reach + 1`` of the longer list and the first
+    ``reach / 2 + 1`` of the shorter one therefore have one in common, provided that the
+    lists overlap at all; they do if one of the texts is not linked to the hub.
+    """
+    reach = F.floor(F.col("size") * (100 - percent) / percent).cast("int")
+    first = compared.select(
+        "id", "hub", "base", "linked", reach.alias("reach"), F.posexplode(F.slice("differences", F.lit(1), reach + 1)).alias("place", "shingle")
+    ).select("id", "linked", (F.col("place") <= F.col("reach") / 2).alias("early"), F.xxhash64("hub", "base", "shingle").alias("key"))
+    groups = first.groupBy("key").agg(
+        F.count(F.lit(1)).alias("members"), F.bool_or("early").alias("early"), F.bool_and("linked").alias("closed")
+    ).where("members > 1 and early and not closed")
+    return first.select("key", "id").join(groups.select("key", "members"), "key")
+
+
+def _links_in_blocks(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """``src, dst``: links of members that are not linked to their hub.
 
     Blocks of such members meet all blocks of their group. Two members' common shingles
     follow from their sizes and from how their differences to the hub overlap. Of the
     links found, a block keeps as many as connect the same members.
     """
-    open_groups = compared.groupBy("hub").agg(
-        F.count(F.lit(1)).alias("members"), F.sum((~F.col("linked")).cast("int")).alias("open")
-    ).where("open > 0 and members > 2")
     member = F.struct("id", "size", "linked", "differences")
     blocks = (
-        compared.join(open_groups, "hub")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK)))
-        .groupBy("hub", "block").agg(F.collect_list(member).alias("members"))
+        compared.join(groups, ["hub", "base"])
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        .groupBy("hub", "base", "block").agg(F.collect_list(member).alias("members"))
     )
-    rest = blocks.select("hub", F.filter("members", lambda m: ~m["linked"]).alias("rest")).where(F.size("rest") > 0)
+    rest = blocks.select("hub", "base", F.filter("members", lambda m: ~m["linked"]).alias("rest")).where(F.size("rest") > 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,12 +202,35 @@ def _links_of_rest(compared: DataFrame, percent: int) -> DataFrame:
             columns = zip(*links) if links else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["src", "dst"])
 
-    return rest.join(blocks, "hub").select("rest", "members").mapInArrow(run, "src long, dst long")
+    return rest.join(blocks, ["hub", "base"]).select("rest", "members").mapInArrow(run, "src long, dst long")
+
+
+def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """``src, dst``: enough links between candidates to connect all that are linked.
+
+    Groups of one block are finished at once. Members of larger ones are grouped anew by
+    shared differences, up to ``LEVELS`` times; what is still large then is compared
+    block by block.
+    """
+    found = []
+    shared = cut(_sharing_a_band(sets))
+    for level in range(1, LEVELS + 1):
+        pairs = _candidates(sets, shared, percent / 100)
+        compared = cut(_compare_with_hub(cut(_with_texts(docs, pairs)), words, percent))
+        groups = cut(_open_groups(compared))
+        large = groups.where("blocks > 1")
+        done = level == LEVELS or large.isEmpty()
+        found.append(compared.where("linked and hub != id").select(F.col("hub").alias("src"), F.col("id").alias("dst")))
+        found.append(_links_in_blocks(compared, groups if done else groups.where("blocks = 1"), percent))
+        if done:
+            break
+        shared = cut(_sharing_a_difference(compared.join(large, ["hub", "base"]), percent))
+    return cut(reduce(DataFrame.unionByName, found))
 
 
 def _block_links(rest: pa.StructArray, members: pa.StructArray, percent: int) -> Iterator[tuple[int, int]]:
     def columns(block: pa.StructArray):
-        sets = [np.frombuffer(x.as_py(), np.uint64) for x in block.field("differences")]
+        sets = [x.values.to_numpy() for x in block.field("differences")]
         return block.field("id").to_numpy(), block.field("size").to_numpy(), sets
 
     ids, sizes, sets = columns(members)
@@ -206,13 +280,7 @@ def near_copies(
         sketches.where("size > 0 and id is not null").groupBy("digest")
         .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
     )
-    pairs = _candidates(sets, percent / 100)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    compared = cut(_compare_with_hub(cut(texts.join(pairs, "id")), words, percent))
-    links = cut(
-        compared.where("linked and hub != id").select(F.col("hub").alias("src"), F.col("id").alias("dst"))
-        .unionByName(_links_of_rest(compared, percent))
-    )
+    links = _links(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), sets, words, percent)
     # documents that repeat an id have several sets under it
     first = sketches.where("size > 0 and id is not null").join(sets.select("digest", F.col("id").alias("first")), "digest")
     links = links.unionByName(first.where("id != first").groupBy("id").agg(F.min("first").alias("src"), F.max("first").alias("dst")).where("src != dst").select("src", "dst"))

@@ -106,6 +106,28 @@ def test_near_copies_match_all_pairs(docs, nothing, words, percent):
     assert near_dedup.near_copies(nothing).count() == 0
 
 
+def _letters() -> list[tuple]:
+    """Made-up form letters: one template with own words in each, some with near copies."""
+    template = _story(5, 100).split(" ")
+    rows = []
+    for i in range(60):
+        words = list(template)
+        for n in range(2 + i % 5):
+            words[9 + 17 * n : 11 + 17 * n] = _story(1000 * n + (i if i % 4 else i // 12), 2).split(" ")
+        rows.append((i * 7 % 60, " ".join(words), "a", "x", i))
+    return rows
+
+
+@pytest.mark.parametrize("percent, levels", [(75, 1), (85, 4)])
+def test_letters_of_a_large_group_match_all_pairs(spark, monkeypatch, percent, levels):
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    monkeypatch.setattr(near_dedup, "LEVELS", levels)
+    got = near_dedup.near_copies(spark.createDataFrame(_letters(), SCHEMA), 3, percent).collect()
+    want = _components(_letters(), 3, percent)
+    assert {r["doc_id"]: r["component_id"] for r in got} == want
+    assert 1 < len(set(want.values())) < 60
+
+
 def test_repeated_passages_match_brute_force(docs, nothing):
     rows = [(2**63 if k is None else k, WORD.findall(t or "")) for k, t, *_ in _rows()]
     first = {}
