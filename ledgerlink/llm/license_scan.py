@@ -232,9 +232,11 @@ def scan_licenses(
     """One row per license notice: ``id_col, license, coverage, start, end, notice``.
 
     ``start`` and ``end`` are places in the text, in characters, and ``notice`` is what
-    stands there. Braces in a template mark words that must be aligned. Whole texts are searched and every notice is returned. Texts without
-    any word that a notice needs are filtered out by Spark before Python sees them. Null
-    and empty texts have no notices; rows with null or repeated ids are scanned alike.
+    stands there. Braces in a template mark words that must be aligned. Whole texts are
+    searched and every notice is returned. Texts without any word that a notice needs are
+    filtered out by Spark before Python sees them. Null and empty texts have no notices;
+    rows with null or repeated ids are scanned alike. Other columns of ``docs`` are
+    neither read nor returned, whatever their names.
     """
     words = "|".join(sorted({"spdx"}.union(*needed_words(read_templates(templates), coverage))))
 

@@ -324,6 +324,20 @@ def _licenses(text: str) -> list[str]:
     ("Licensed under the Apache License v2.0", ["Apache-2.0"]),
     ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
     ("Released under the 3-Clause BSD License", ["BSD-3-Clause"]),
+    ("Released under the Apache 2.0 license", ["Apache-2.0"]),
+    ("Licensed under Apache 2.0", ["Apache-2.0"]),
+    ("Licensed under MIT", ["MIT"]),
+    ("Das ist ein Text mit Worten under MIT", []),
+    ("Licensed under the GPL v3.0", ["GPL-3.0"]),
+    ("Licensed under the GPLv2", ["GPL-2.0"]),
+    ("Licensed under the LGPL 2.1", ["LGPL-2.1"]),
+    ("Released under the BSD license (3-clause)", ["BSD-3-Clause"]),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+    ("made available under the terms of the license", []),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 "
+     "which is available at https://www.eclipse.org/legal/epl-v20.html", ["EPL-2.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+    ("Available under the Creative Commons Attribution 4.0 License", ["CC-BY-4.0"]),
 ])
 def test_notice_needs_the_name_of_its_license(text, licenses):
     assert _licenses(text) == licenses
