@@ -90,15 +90,20 @@ def _sharing_a_band(sets: DataFrame) -> DataFrame:
     return banded.join(banded.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "key")
 
 
-def _candidates(sets: DataFrame, shared: DataFrame, similarity: float) -> DataFrame:
-    """``hub, id``: the typical member of each group of ``shared`` with every member, itself included.
+def _with_typical(shared: DataFrame) -> DataFrame:
+    """``hub, id``: the typical member of each group of ``shared`` with every member, itself included."""
+    typical = shared.groupBy("id").agg(F.sum("members").alias("links"))
+    hubs = shared.join(typical, "id").groupBy("key").agg(F.max(F.struct("links", (-F.col("id")).alias("id"))).alias("hub"))
+    return shared.join(hubs, "key").select((-F.col("hub.id")).alias("hub"), "id").distinct()
+
+
+def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
+    """``hub, id``: typical members of groups that agree in a band, with every member.
 
     A pair that is alone in its group and far from alike by its sketches is left out:
     five standard deviations below the asked similarity.
     """
-    typical = shared.groupBy("id").agg(F.sum("members").alias("links"))
-    hubs = shared.join(typical, "id").groupBy("key").agg(F.max(F.struct("links", (-F.col("id")).alias("id"))).alias("hub"))
-    pairs = shared.join(hubs, "key").select((-F.col("hub.id")).alias("hub"), "id").distinct()
+    pairs = _with_typical(cut(_sharing_a_band(sets)))
     floor = similarity - 5 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
     member, hub = sets.select("id", "size", "bands"), sets.select(*(F.col(c).alias(f"hub_{c}") for c in ("id", "size", "bands")))
     likely = (
@@ -111,11 +116,15 @@ def _candidates(sets: DataFrame, shared: DataFrame, similarity: float) -> DataFr
     return likely.join(groups.where("members > 2 or near > 0").select("hub"), "hub").select("hub", "id")
 
 
-def _with_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``pairs`` with the members' texts; large groups are dealt into ``parts``."""
+def _with_members(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the columns of their ``members``; large groups are dealt into ``parts``."""
     parts = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
     dealt = pairs.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    return docs.join(dealt, "id")
+    return members.join(dealt, "id")
+
+
+def _in_each_part(hub_rows: DataFrame) -> DataFrame:
+    return hub_rows.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
 
 
 def _compare_with_hub(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -145,15 +154,33 @@ def _compare_with_hub(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 names=["hub", "base", "id", "size", "linked", "differences"],
             )
 
-    hubs = texts.where("hub = id").select(
-        "hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.xxhash64("text").alias("base"),
-        F.col("text").alias("hub_text"),
-    )
+    hubs = _in_each_part(texts.where("hub = id").select("hub", "parts", F.xxhash64("text").alias("base"), F.col("text").alias("hub_text")))
     return texts.join(hubs, ["hub", "part"]).select("hub", "base", "id", "text", "hub_text").mapInArrow(
         run, "hub long, base long, id long, size long, linked boolean, differences array<long>"
     )
 
 
+def _compare_with_new_hub(compared: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The same columns as ``compared`` for new ``pairs`` within its groups.
+
+    Two texts differ in what their differences to a common hub don't share, so no text is
+    read again.
+    """
+    members = compared.select("id", F.xxhash64("hub", "base").alias("group"), "size", "differences")
+    rows = cut(_with_members(members, pairs))
+    hubs = _in_each_part(rows.where("hub = id").select(
+        "hub", "parts", "group", F.xxhash64("group", "differences").alias("base"), F.col("size").alias("hub_size"),
+        F.col("differences").alias("of_hub"),
+    ))
+    only = F.concat(F.array_except("differences", "of_hub"), F.array_except("of_hub", "differences"))
+    common = F.floor((F.col("size") + F.col("hub_size") - F.size("differences")) / 2)
+    linked = 100 * common >= percent * (F.col("size") + F.col("hub_size") - common)
+    return (
+        rows.join(hubs, ["hub", "part", "group"]).select("hub", "base", "id", "size", "hub_size", only.alias("differences"))
+        .select("hub", "base", "id", "size", linked.alias("linked"), "differences")
+    )
+
+
 def _open_groups(compared: DataFrame) -> DataFrame:
     """Groups with members that are not linked to their hub, and how many ``blocks`` they fill."""
     return compared.groupBy("hub", "base").agg(
@@ -213,10 +240,9 @@ def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFr
     block by block.
     """
     found = []
-    shared = cut(_sharing_a_band(sets))
+    pairs = _candidates(sets, percent / 100)
+    compared = cut(_compare_with_hub(cut(_with_members(docs, pairs)), words, percent))
     for level in range(1, LEVELS + 1):
-        pairs = _candidates(sets, shared, percent / 100)
-        compared = cut(_compare_with_hub(cut(_with_texts(docs, pairs)), words, percent))
         groups = cut(_open_groups(compared))
         large = groups.where("blocks > 1")
         done = level == LEVELS or large.isEmpty()
@@ -224,7 +250,8 @@ def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFr
         found.append(_links_in_blocks(compared, groups if done else groups.where("blocks = 1"), percent))
         if done:
             break
-        shared = cut(_sharing_a_difference(compared.join(large, ["hub", "base"]), percent))
+        rest = compared.join(large, ["hub", "base"])
+        compared = cut(_compare_with_new_hub(rest, _with_typical(cut(_sharing_a_difference(rest, percent))), percent))
     return cut(reduce(DataFrame.unionByName, found))
 
 
