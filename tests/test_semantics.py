@@ -197,6 +197,8 @@ def test_latest_complete_records_win(spark):
         dict(document_id=1, freelancer_id=10, category_id=7, is_disabled=0, uploaded_date=JAN, file_name="a"),
         dict(document_id=2, freelancer_id=10, category_id=20, is_disabled=None, uploaded_date=JAN, file_name="b"),
         dict(document_id=3, freelancer_id=11, category_id=29, is_disabled=0, uploaded_date=JAN, file_name="c"),
+        *(dict(document_id=4 + n, freelancer_id=12, category_id=c, is_disabled=0, uploaded_date=JAN, file_name="d")
+          for n, c in enumerate((20, 7, 20, 7))),  # each document twice
     ])
     code = _lookup(spark)
     assert rows_of(features.latest_bank_account(bank, ir, hr, code), "freelancer_id", "bank_information_id",
@@ -204,4 +206,4 @@ def test_latest_complete_records_win(spark):
     assert rows_of(features.latest_billing_address(addr, ir, hr, code), "freelancer_id", "address_id",
                    "city") == [(10, 5, "Prague")]
     assert rows_of(features.compliance_doc_pivot(docs, code), "freelancer_id", "has_incorporation_doc",
-                   "has_bank_verification_doc") == [(10, 1, 0)]
+                   "has_bank_verification_doc") == [(10, 1, 0), (12, 1, 1)]
