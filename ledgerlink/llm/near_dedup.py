@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -97,23 +98,40 @@ def _with_typical(shared: DataFrame) -> DataFrame:
     return shared.join(hubs, "key").select((-F.col("hub.id")).alias("hub"), "id").distinct()
 
 
+def _widest(pairs: DataFrame) -> DataFrame:
+    """``pairs`` without the groups whose members all stand in one larger group.
+
+    Every pair of such members meets in the larger group, so their texts need not be
+    brought together a second time. Of equal groups the one with the smallest hub stays.
+    """
+    counted = pairs.join(pairs.groupBy("hub").agg(F.count(F.lit(1)).alias("members")), "hub")
+    of_member = cut(counted.groupBy("id").agg(
+        F.collect_list("hub").alias("hubs"), (-F.max(F.struct("members", (-F.col("hub")).alias("hub")))["hub"]).alias("widest")
+    ))
+    wider = of_member.where("widest != id").select(F.col("id").alias("hub"), "widest")
+    contained = (
+        of_member.select("hubs", F.explode("hubs").alias("hub")).join(wider, "hub")
+        .groupBy("hub").agg(F.bool_and(F.array_contains("hubs", F.col("widest"))).alias("contained")).where("contained")
+    )
+    return of_member.select(F.explode("hubs").alias("hub"), "id").join(contained.select("hub"), "hub", "left_anti")
+
+
 def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """``hub, id``: typical members of groups that agree in a band, with every member.
+    """``hub, id, members``: typical members of groups that agree in a band, with every member.
 
     A pair that is alone in its group and far from alike by its sketches is left out:
     five standard deviations below the asked similarity.
     """
-    pairs = _with_typical(cut(_sharing_a_band(sets)))
+    pairs = _widest(_with_typical(cut(_sharing_a_band(sets))))
+    pairs = cut(pairs.join(pairs.groupBy("hub").agg(F.count(F.lit(1)).alias("members")), "hub"))
     floor = similarity - 5 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
     member, hub = sets.select("id", "size", "bands"), sets.select(*(F.col(c).alias(f"hub_{c}") for c in ("id", "size", "bands")))
     likely = (
-        pairs.join(member, "id").join(hub, F.col("hub") == F.col("hub_id"))
-        .select("hub", "id", (estimate(F.col("bands"), F.col("hub_bands"), F.col("size"), F.col("hub_size")) >= floor).alias("likely"))
-    )
-    groups = likely.groupBy("hub").agg(
-        F.count(F.lit(1)).alias("members"), F.sum(F.when(F.col("likely") & (F.col("hub") != F.col("id")), 1).otherwise(0)).alias("near")
+        pairs.where("members = 2 and hub != id").join(member, "id").join(hub, F.col("hub") == F.col("hub_id"))
+        .where(estimate(F.col("bands"), F.col("hub_bands"), F.col("size"), F.col("hub_size")) >= floor)
     )
-    return likely.join(groups.where("members > 2 or near > 0").select("hub"), "hub").select("hub", "id")
+    alone = pairs.where("members = 2").join(likely.select("hub"), "hub", "left_semi")
+    return pairs.where("members > 2").unionByName(alone)
 
 
 def _with_members(members: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -127,35 +145,60 @@ def _in_each_part(hub_rows: DataFrame) -> DataFrame:
     return hub_rows.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
 
 
-def _compare_with_hub(texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _beside_hub(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``hub, part, id, base, member, text``, sorted so that each part begins with its hub's texts.
+
+    Large groups are dealt into parts. The hub is in all of them, and a ``member`` of one.
+    ``base`` tells the hub's texts apart if its id is repeated; other rows have none.
+    """
+    parts = F.ceil(F.col("members") / BLOCK)
+    dealt = pairs.select("hub", "id", parts.alias("parts"), F.pmod(F.xxhash64("id"), parts).alias("own"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    placed = dealt.select("hub", "id", "own", F.explode(F.when(F.col("hub") == F.col("id"), every).otherwise(F.array("own"))).alias("part"))
+    base = F.when(F.col("hub") == F.col("id"), F.xxhash64("text"))
+    return (
+        docs.join(placed, "id").select("hub", "part", "id", base.alias("base"), (F.col("part") == F.col("own")).alias("member"), "text")
+        .repartition("hub", "part").sortWithinPartitions("hub", "part", F.col("base").isNull())
+    )
+
+
+def _compare_with_hub(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """``hub, base, id, size, linked, differences``: the shingles that only one of the two has.
 
-    Those that the hub lacks come first, as they are the rarer ones in the group. ``base``
-    tells the hub's texts apart if its id is repeated.
+    Those that the hub lacks come first, as they are the rarer ones in the group. Each
+    text is moved to its hub once and not stored on the way.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub, hub_set = None, None
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            sizes, linked, differences = [], [], []
-            for key, text, hub_text in zip(*(batch.column(c) for c in ("base", "text", "hub_text"))):
-                if hub is None or hub[0] != key or hub[1] != hub_text:
-                    hub, hub_set = (key, hub_text), shingle_set(hub_text.as_py(), words)
-                own = shingle_set(text.as_py(), words)
-                only = np.setxor1d(own, hub_set, assume_unique=True)
-                common = (len(own) + len(hub_set) - len(only)) // 2
-                of_hub = np.isin(only, hub_set, assume_unique=True)
-                sizes.append(len(own))
-                linked.append(bool(_similar(common, len(own), len(hub_set), percent)))
-                differences.append(np.concatenate((only[~of_hub], only[of_hub])).view(np.int64))
+            for *row, text in zip(*batch.columns):
+                shingles = shingle_set(text.as_py(), words)
+                if len(shingles):
+                    yield *(x.as_py() for x in row), shingles
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        hubs: dict[int, np.ndarray] = {}
+        for (hub, _, is_hub), group in groupby(rows(batches), lambda row: (row[0], row[1], row[3] is not None)):
+            if is_hub:
+                group = list(group)
+                hubs = {base: shingles for *_, base, _, shingles in group}
+            for _, _, id_, _, member, own in group:
+                for base, hub_set in hubs.items() if member else ():
+                    only = np.setxor1d(own, hub_set, assume_unique=True)
+                    common = (len(own) + len(hub_set) - len(only)) // 2
+                    of_hub = np.isin(only, hub_set, assume_unique=True)
+                    differences = np.concatenate((only[~of_hub], only[of_hub])).view(np.int64)
+                    yield hub, base, id_, len(own), bool(_similar(common, len(own), len(hub_set), percent)), differences
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compared = compare(batches)
+        while found := list(islice(compared, 256)):
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("hub", "base", "id")), pa.array(sizes, pa.int64()), pa.array(linked, pa.bool_()),
-                 pa.array(differences, pa.list_(pa.int64()))],
+                [pa.array(column, kind) for column, kind in zip(zip(*found), (*[pa.int64()] * 4, pa.bool_(), pa.list_(pa.int64())))],
                 names=["hub", "base", "id", "size", "linked", "differences"],
             )
 
-    hubs = _in_each_part(texts.where("hub = id").select("hub", "parts", F.xxhash64("text").alias("base"), F.col("text").alias("hub_text")))
-    return texts.join(hubs, ["hub", "part"]).select("hub", "base", "id", "text", "hub_text").mapInArrow(
+    return _beside_hub(docs, pairs).mapInArrow(
         run, "hub long, base long, id long, size long, linked boolean, differences array<long>"
     )
 
@@ -241,7 +284,7 @@ def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFr
     """
     found = []
     pairs = _candidates(sets, percent / 100)
-    compared = cut(_compare_with_hub(cut(_with_members(docs, pairs)), words, percent))
+    compared = cut(_compare_with_hub(docs, pairs, words, percent))
     for level in range(1, LEVELS + 1):
         groups = cut(_open_groups(compared))
         large = groups.where("blocks > 1")
