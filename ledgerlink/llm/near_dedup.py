@@ -145,8 +145,21 @@ def _in_each_part(hub_rows: DataFrame) -> DataFrame:
     return hub_rows.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``id, length, packed``: texts compressed for the shuffles; a null counts as empty."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            texts = [(text.as_py() or "").encode("utf-8") for text in batch.column(1)]
+            packed = pa.array([codec.compress(text, asbytes=True) for text in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, texts), pa.int64()), packed], names=["id", "length", "packed"])
+
+    return docs.select("id", "text").mapInArrow(pack, "id long, length long, packed binary")
+
+
 def _beside_hub(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``hub, part, id, base, member, text``, sorted so that each part begins with its hub's texts.
+    """``hub, part, id, base, member, length, packed``, sorted so that each part begins with its hub's texts.
 
     Large groups are dealt into parts. The hub is in all of them, and a ``member`` of one.
     ``base`` tells the hub's texts apart if its id is repeated; other rows have none.
@@ -155,9 +168,9 @@ def _beside_hub(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     dealt = pairs.select("hub", "id", parts.alias("parts"), F.pmod(F.xxhash64("id"), parts).alias("own"))
     every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
     placed = dealt.select("hub", "id", "own", F.explode(F.when(F.col("hub") == F.col("id"), every).otherwise(F.array("own"))).alias("part"))
-    base = F.when(F.col("hub") == F.col("id"), F.xxhash64("text"))
+    base = F.when(F.col("hub") == F.col("id"), F.xxhash64("packed"))
     return (
-        docs.join(placed, "id").select("hub", "part", "id", base.alias("base"), (F.col("part") == F.col("own")).alias("member"), "text")
+        _packed(docs).join(placed, "id").select("hub", "part", "id", base.alias("base"), (F.col("part") == F.col("own")).alias("member"), "length", "packed")
         .repartition("hub", "part").sortWithinPartitions("hub", "part", F.col("base").isNull())
     )
 
@@ -170,9 +183,11 @@ def _compare_with_hub(docs: DataFrame, pairs: DataFrame, words: int, percent: in
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        codec = pa.Codec("zstd")
         for batch in batches:
-            for *row, text in zip(*batch.columns):
-                shingles = shingle_set(text.as_py(), words)
+            for *row, length, packed in zip(*batch.columns):
+                text = codec.decompress(packed.as_py(), length.as_py(), asbytes=True).decode("utf-8") if length.as_py() else ""
+                shingles = shingle_set(text, words)
                 if len(shingles):
                     yield *(x.as_py() for x in row), shingles
 

@@ -127,6 +127,14 @@ def test_texts_with_many_near_copies_are_compared_in_one_group(spark):
     assert sorted(r["id"] for r in found) == list(range(12)) and len({r["hub"] for r in found}) == 1
 
 
+def test_texts_are_compressed_on_the_way_to_their_group(spark):
+    rows = [(i, _story(i, 500), "a", "x", i) for i in range(3)] + [(3, None, "a", "x", 3)]
+    docs = spark.createDataFrame(rows, SCHEMA).selectExpr("doc_id as id", "text")
+    packed = {r["id"]: r for r in near_dedup._packed(docs).collect()}
+    assert [packed[i]["length"] for i in range(4)] == [len((row[1] or "").encode()) for row in rows]
+    assert all(len(packed[i]["packed"]) < 0.7 * packed[i]["length"] for i in range(3))
+
+
 @pytest.mark.parametrize("percent, levels", [(75, 1), (85, 4)])
 def test_letters_of_a_large_group_match_all_pairs(spark, monkeypatch, percent, levels):
     monkeypatch.setattr(near_dedup, "BLOCK", 8)
