@@ -121,7 +121,7 @@ def _letters() -> list[tuple]:
 def test_texts_with_many_near_copies_are_compared_in_one_group(spark):
     """Made-up copies of one text, each with a few words of its own."""
     words = _story(3, 300).split(" ")
-    rows = [(i, " ".join([*words[: 20 * i], f"own{i}", *words[20 * i + 1 :]]), "a", "x", i) for i in range(12)]
+    rows = [(i, " ".join(f"own{i}" if n % 97 == 8 * i else word for n, word in enumerate(words)), "a", "x", i) for i in range(12)]
     sets = near_dedup._sketches(spark.createDataFrame(rows, SCHEMA), 3, "doc_id", "text").select("id", "size", "bands")
     found = near_dedup._candidates(sets, 0.85).select("hub", "id").collect()
     assert sorted(r["id"] for r in found) == list(range(12)) and len({r["hub"] for r in found}) == 1
