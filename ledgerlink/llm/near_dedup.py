@@ -27,11 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.llm.texts import shingle_set
-from ledgerlink.operators.graph import connected_components, cut
+from ledgerlink.operators.graph import cut, linked_components
 
 REGISTERS = 96
 MANTISSA = 10
-BLOCK = 1000  # members that are compared at a time,
+BLOCK = 4000  # members that are compared at a time,
 BLOCK_SHINGLES = 4_000_000  # and how many differences they may have together
 LEVELS = 4
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, (2, REGISTERS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -310,7 +310,7 @@ def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFr
             break
         rest = compared.join(large, ["hub", "base"])
         compared = cut(_compare_with_new_hub(rest, _with_typical(cut(_sharing_a_difference(rest, percent))), percent))
-    return cut(reduce(DataFrame.unionByName, found))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _block_links(rest: pa.StructArray, members: pa.StructArray, percent: int) -> Iterator[tuple[int, int]]:
@@ -369,8 +369,7 @@ def near_copies(
     # documents that repeat an id have several sets under it
     first = sketches.where("size > 0 and id is not null").join(sets.select("digest", F.col("id").alias("first")), "digest")
     links = links.unionByName(first.where("id != first").groupBy("id").agg(F.min("first").alias("src"), F.max("first").alias("dst")).where("src != dst").select("src", "dst"))
-    linked = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id"))).distinct()
-    components = connected_components(linked, links).withColumnRenamed("id", "first")
+    components = linked_components(links).withColumnRenamed("id", "first")
     found = sets.select("digest", F.col("id").alias("first")).join(components, "first", "left").select(
         "digest", F.coalesce("component", "first").alias("component_id")
     )

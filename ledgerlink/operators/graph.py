@@ -29,24 +29,18 @@ def _label_sum(labels: DataFrame) -> int:
     return int(total or 0)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(id, component)`` for undirected ``edges(src, dst)``; component = smallest id.
+def linked_components(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for every end of undirected ``edges(src, dst)``; component = smallest id.
 
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of its label.
     Labels only fall and always name a node of the same component, so at the fixed
-    point every node carries its component's smallest id. Nodes without an edge take no
-    part in the rounds.
+    point every node carries its component's smallest id. Edges are computed once; those
+    from a node to itself are left out.
     """
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-    both = cut(both)
-    linked = both.select(F.col("src").alias("id")).distinct()
-    labels = cut(linked.select("id", F.col("id").alias("label")))
+    ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = cut(edges.where(F.col("src") != F.col("dst")).select(F.inline(ways)).distinct())
+    labels = cut(both.groupBy("src").agg(F.min("dst").alias("least")).select(F.col("src").alias("id"), F.least("src", "least").alias("label")))
     previous = _label_sum(labels)
     while True:
         proposals = both.join(labels.withColumnRenamed("id", "src"), "src").select(
@@ -62,8 +56,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if current == previous:
             break
         previous = current
-    alone = nodes.select("id").distinct().join(linked, "id", "left_anti").select("id", F.col("id").alias("component"))
-    return labels.select("id", F.col("label").alias("component")).unionByName(alone)
+    return labels.select("id", F.col("label").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """:func:`linked_components`, and each of the ``nodes`` without an edge as its own component."""
+    found = linked_components(edges)
+    alone = nodes.select("id").distinct().join(found, "id", "left_anti").select("id", F.col("id").alias("component"))
+    return found.unionByName(alone)
 
 
 def reach_tops(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -145,6 +145,12 @@ def test_letters_of_a_large_group_match_all_pairs(spark, monkeypatch, percent, l
     assert 1 < len(set(want.values())) < 60
 
 
+def test_groups_of_a_few_thousand_letters_are_compared_at_once(spark):
+    """Regrouping by differences moves all members several times, which pays for larger groups only."""
+    compared = spark.range(3500).selectExpr("0L as hub", "0L as base", "id", "id % 2 = 0 as linked", "array(id, -id) as differences")
+    assert [row["blocks"] for row in near_dedup._open_groups(compared).collect()] == [1]
+
+
 def test_repeated_passages_match_brute_force(docs, nothing):
     rows = [(2**63 if k is None else k, WORD.findall(t or "")) for k, t, *_ in _rows()]
     first = {}
